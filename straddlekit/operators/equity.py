@@ -57,19 +57,24 @@ def prepared_equity(stock: DataFrame) -> DataFrame:
     return rows.filter(F.col("price").isNotNull() & F.col("return").isNotNull()).distinct()
 
 
-def daily_historical_volatility(stock: DataFrame, width: int = VOLATILITY_WINDOW) -> DataFrame:
+def historical_volatility(prepared: DataFrame, width: int = VOLATILITY_WINDOW) -> DataFrame:
     """Per ticker, annualized stddev of the last ``width`` returns, daily.
 
-    Ordered by date then PERMNO; NULL for a ticker's first ``width - 1`` rows.
+    ``prepared`` is the output of :func:`prepared_equity`.  Ordered by date
+    then PERMNO; NULL for a ticker's first ``width - 1`` rows.
     """
-    eq = prepared_equity(stock)
-    out = rolling_stddev(eq, ["ticker"], ["date", "permno"], "return", width, "__sd")
+    out = rolling_stddev(prepared, ["ticker"], ["date", "permno"], "return", width, "__sd")
     return out.select(
         "permno", "date", "ticker", "price", "return",
         (F.col("__sd") * math.sqrt(TRADING_DAYS)).alias("hist_vola"),
     )
 
 
+def daily_historical_volatility(stock: DataFrame, width: int = VOLATILITY_WINDOW) -> DataFrame:
+    """:func:`historical_volatility` straight from the raw stock file."""
+    return historical_volatility(prepared_equity(stock), width)
+
+
 def weekly_first(daily: DataFrame) -> DataFrame:
     """First observation per ticker, year and week (earliest date, then PERMNO).
 

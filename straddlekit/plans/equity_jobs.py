@@ -124,7 +124,7 @@ def missing_price_audit(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_historical_volatility(spark: SparkSession, base: str) -> DataFrame:
     """Daily 250-return historical volatility per ticker, the full panel."""
-    return equity.daily_historical_volatility(read_stock_prices(spark, base))
+    return pipeline.daily_volatility(spark, base)
 
 
 def equity_weekly_volatility(spark: SparkSession, base: str) -> DataFrame:

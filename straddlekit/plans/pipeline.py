@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from straddlekit.operators import equity, portfolios, quotes, straddles
+from straddlekit.session import cut_lineage
 from straddlekit.sources import read_option_quotes, read_stock_prices
 
 
@@ -22,8 +23,18 @@ def first(spark: SparkSession, base: str) -> DataFrame:
     return quotes.first_quotes(cleaned(spark, base))
 
 
+def prepared_stock(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct, typed daily stock rows, checkpointed: the rolling volatility
+    reads them in several branches."""
+    return cut_lineage(spark, equity.prepared_equity(read_stock_prices(spark, base)))
+
+
+def daily_volatility(spark: SparkSession, base: str) -> DataFrame:
+    return equity.historical_volatility(prepared_stock(spark, base))
+
+
 def weekly(spark: SparkSession, base: str) -> DataFrame:
-    return equity.equity_weekly_volatility(read_stock_prices(spark, base))
+    return equity.weekly_first(daily_volatility(spark, base))
 
 
 def legs(spark: SparkSession, base: str) -> DataFrame:

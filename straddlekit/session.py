@@ -56,3 +56,15 @@ def work_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below :func:`work_dir` for one run of one job."""
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def cut_lineage(spark: SparkSession, df):
+    """Materialize ``df`` as a reliable checkpoint below :func:`work_dir`.
+
+    Used where a plan would otherwise recompute the same input in several
+    branches (a self-join, an offsets join); the checkpoint lives on the
+    shared folder, so a lost executor does not force a recomputation from the
+    raw files.
+    """
+    work_dir(spark)
+    return df.checkpoint(eager=True)
