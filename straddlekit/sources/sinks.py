@@ -9,6 +9,7 @@ rewritten next time) or a complete table -- never a partial or doubled one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV options that make text round-trip exactly: quotes are doubled inside
@@ -84,8 +85,22 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+# Spark's reader turns any empty field into NULL when ``nullValue`` is empty,
+# quoted or not.  Quoted empty fields are read as this marker instead and
+# mapped back to empty text, so NULL and '' stay apart.
+_EMPTY_MARK = "\u0001"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV folder written by :func:`write_csv` with a declared schema."""
     opts = dict(CSV_OPTIONS)
-    opts.update({"mode": "FAILFAST", "multiLine": "true", "emptyValue": ""})
-    return spark.read.schema(schema).options(**opts).csv(path)
+    opts.update({"mode": "FAILFAST", "multiLine": "true", "emptyValue": _EMPTY_MARK})
+    df = spark.read.schema(schema).options(**opts).csv(path)
+    return df.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
