@@ -9,14 +9,20 @@ from straddlekit.operators import performance, portfolios, regression
 from straddlekit.operators.market import monthly_rf
 from straddlekit.plans import pipeline
 from straddlekit.plans.market_jobs import factor_panel_from
+from straddlekit.session import cut_lineage
 from straddlekit.sources import read_factor_monthly
 
 
 def strategy_panel(spark: SparkSession, base: str) -> DataFrame:
-    """The strategy's monthly rows, including the after-cost series, with factors."""
-    s = pipeline.strategy(spark, base)
+    """The strategy's monthly rows, including the after-cost series, with factors.
+
+    The strategy (one row per month) is checkpointed once, so the panel, the
+    fits and the residuals reuse it instead of each recomputing the straddle
+    pipeline from the raw tables.
+    """
+    s = cut_lineage(spark, pipeline.strategy(spark, base))
     panel = factor_panel_from(spark, base, s)
-    return panel.join(s.select("date", "return_tc"), "date", "left")
+    return cut_lineage(spark, panel.join(s.select("date", "return_tc"), "date", "left"))
 
 
 def _series(panel: DataFrame, names: dict[str, str]) -> DataFrame:
@@ -65,7 +71,7 @@ def factor_correlations(spark: SparkSession, base: str) -> DataFrame:
 
 def grid_performance(spark: SparkSession, base: str) -> DataFrame:
     """The four metrics for every backtest variant, before and after costs."""
-    grid = portfolios.backtest_grid(pipeline.study_straddles(spark, base))
+    grid = cut_lineage(spark, portfolios.backtest_grid(pipeline.study_straddles(spark, base)))
     rf = F.broadcast(monthly_rf(read_factor_monthly(spark, base)))
     keys = ["n", "high_by", "low_by"]
     joined = grid.join(rf, "date", "left")

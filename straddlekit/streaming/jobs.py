@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from straddlekit.operators import equity
 from straddlekit.operators.quotes import CLEAN_QUOTE_COLUMNS, clean_quotes, first_quotes, pick_first
-from straddlekit.sources.tables import QUOTE_SCHEMA, STOCK_SCHEMA
+from straddlekit.sources.tables import CLEAN_QUOTE_SCHEMA, QUOTE_SCHEMA, STOCK_SCHEMA
 
 BUCKETS = 64
 
@@ -139,6 +139,9 @@ def _overwrite_log(df: DataFrame, path: str) -> None:
 
 
 def read_first_quote_output(spark: SparkSession, table: str) -> DataFrame:
+    """The first-quote table kept by :func:`start_first_quotes` (empty before its first row)."""
+    if not _exists(spark, table):
+        return spark.createDataFrame([], CLEAN_QUOTE_SCHEMA)
     return spark.read.parquet(table).select(*CLEAN_QUOTE_COLUMNS)
 
 
@@ -151,6 +154,7 @@ def start_weekly_stock(
     buckets: int = BUCKETS,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    width: int = equity.VOLATILITY_WINDOW,
 ) -> StreamingQuery:
     """Keep ``table`` equal to the weekly stock table of every stock row that landed."""
     log_path = os.path.join(state, "daily")
@@ -171,7 +175,7 @@ def start_weekly_stock(
                 .select("permno", "date", "ticker", "price", "return")
                 .distinct()
             )
-            weekly = equity.weekly_first(equity.historical_volatility(daily))
+            weekly = equity.weekly_first(equity.historical_volatility(daily, width))
             _overwrite_buckets(weekly.withColumn("bucket", _bucket("ticker", buckets)), table)
         finally:
             rows.unpersist()
@@ -180,5 +184,11 @@ def start_weekly_stock(
     return _start(writer, checkpoint, available_now, None)
 
 
+WEEKLY_SCHEMA = "date date, ticker string, price double, return double, hist_vola double, year int, week int"
+
+
 def read_weekly_output(spark: SparkSession, table: str) -> DataFrame:
+    """The weekly table kept by :func:`start_weekly_stock` (empty before its first row)."""
+    if not _exists(spark, table):
+        return spark.createDataFrame([], WEEKLY_SCHEMA)
     return spark.read.parquet(table).select(*equity.WEEKLY_COLUMNS)
