@@ -112,12 +112,16 @@ def pick_first(df: DataFrame, keys: list[str], order: list[Column | str], column
     return picked.select(*keys, *[F.col(f"__pick.{c}").alias(c) for c in payload]).select(*columns)
 
 
-def first_quotes(clean: DataFrame) -> DataFrame:
+def first_quotes(clean: DataFrame, shard_col: str | None = None) -> DataFrame:
     """Each contract's earliest liquid quote: earliest date, then smallest ``V1``.
 
     The choice is made over the whole table, so file layout and row order
-    cannot change it.
+    cannot change it.  Given ``shard_col`` (see
+    :func:`straddlekit.sources.files.scan_shards`) the choice is made within
+    each shard instead, and a contract spanning shards keeps one row per shard.
     """
+    if shard_col:
+        return pick_first(clean, ["optionid", shard_col], ["date", "V1"], [*CLEAN_QUOTE_COLUMNS, shard_col])
     return pick_first(clean, ["optionid"], ["date", "V1"], CLEAN_QUOTE_COLUMNS)
 
 
