@@ -100,29 +100,38 @@ def pick_first(df: DataFrame, keys: list[str], order: list[Column | str], column
 
     Implemented as ``min(struct(order..., columns...))`` grouped by ``keys``, an
     aggregate with partial (map-side) combination, so a hot key costs no more
-    shuffle than a cold one.  Exact duplicate rows are interchangeable.
+    shuffle than a cold one.  Exact duplicate rows are interchangeable.  Only
+    ``columns`` travel through the aggregate, so the scan reads nothing else.
     """
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    payload = [c for c in columns if c not in keys]
-    packed = F.struct(
-        *[c.alias(f"__o{i}") for i, c in enumerate(order_cols)],
-        *[F.col(c) for c in payload],
-    )
+    fields, names = [], []
+    for i, c in enumerate(order):
+        if isinstance(c, str):
+            fields.append(F.col(c).alias(c))
+            names.append(c)
+        else:
+            fields.append(c.alias(f"__o{i}"))
+    payload = [c for c in columns if c not in keys and c not in names]
+    packed = F.struct(*fields, *[F.col(c) for c in payload])
     picked = df.groupBy(*keys).agg(F.min(packed).alias("__pick"))
-    return picked.select(*keys, *[F.col(f"__pick.{c}").alias(c) for c in payload]).select(*columns)
+    return picked.select(*keys, *[F.col(f"__pick.{c}").alias(c) for c in columns if c not in keys]).select(*columns)
 
 
-def first_quotes(clean: DataFrame, shard_col: str | None = None) -> DataFrame:
+def first_quotes(clean: DataFrame, shard_col: str | None = None, columns: list[str] | None = None) -> DataFrame:
     """Each contract's earliest liquid quote: earliest date, then smallest ``V1``.
 
     The choice is made over the whole table, so file layout and row order
     cannot change it.  Given ``shard_col`` (see
     :func:`straddlekit.sources.files.scan_shards`) the choice is made within
     each shard instead, and a contract spanning shards keeps one row per shard.
+    ``columns`` limits the output (and so the columns read) to those named.
     """
+    cols = list(columns or CLEAN_QUOTE_COLUMNS)
+    for c in ("optionid", "date", "V1"):
+        if c not in cols:
+            cols.append(c)
     if shard_col:
-        return pick_first(clean, ["optionid", shard_col], ["date", "V1"], [*CLEAN_QUOTE_COLUMNS, shard_col])
-    return pick_first(clean, ["optionid"], ["date", "V1"], CLEAN_QUOTE_COLUMNS)
+        return pick_first(clean, ["optionid", shard_col], ["date", "V1"], [*cols, shard_col])
+    return pick_first(clean, ["optionid"], ["date", "V1"], cols)
 
 
 def _strike_bounds(quotes: DataFrame) -> DataFrame:

@@ -25,6 +25,12 @@ LEG_COLUMNS = [
     "hist_vola", "imp_vola", "delta", "gamma", "vega", "theta", "signal", "signal_rel",
 ]
 
+# First-quote columns the legs read.
+QUOTE_INPUTS = [
+    "symbol", "optionid", "ticker", "issuer", "industry_group", "cp_flag", "date", "exdate",
+    "strike_price", "impl_volatility", "mid", "spread", "delta", "gamma", "vega", "theta",
+]
+
 STRADDLE_COLUMNS = [
     "year", "month", "ticker", "issuer", "industry_group", "date", "exdate", "mid",
     "spread", "strike", "payoff", "hist_vola", "imp_vola", "delta", "gamma", "vega",

@@ -38,7 +38,8 @@ def weekly(spark: SparkSession, base: str) -> DataFrame:
 
 
 def legs(spark: SparkSession, base: str) -> DataFrame:
-    return straddles.option_legs(first(spark, base), weekly(spark, base))
+    entries = quotes.first_quotes(cleaned(spark, base), columns=straddles.QUOTE_INPUTS)
+    return straddles.option_legs(entries, weekly(spark, base))
 
 
 def straddle_table(spark: SparkSession, base: str) -> DataFrame:
