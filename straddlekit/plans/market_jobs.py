@@ -78,6 +78,14 @@ FULL JOIN ({MONTHLY_FACTOR_SCAN_SQL}) rf ON w.date = rf.date
 """
 
 
+def monthly_factor_panel_sql(strategy_sql: str) -> str:
+    """DuckDB statement of the factor panel for the strategy rows of ``strategy_sql``."""
+    return f"""
+SELECT s.date, s.value, s.return, f.sp500, f.vola, f.vix, f.zz, f.rf
+FROM ({strategy_sql}) s LEFT JOIN ({MONTHLY_FACTORS_SQL}) f ON s.date = f.date
+"""
+
+
 def vix_date_scan(spark: SparkSession, base: str) -> DataFrame:
     """The volatility index with month/day/year dates parsed."""
     return market.vix_levels(read_vol_index_daily(spark, base))
