@@ -6,9 +6,11 @@ signal), *High* the ``n`` with the largest ``high_by`` signal.  A portfolio
 holds one unit of each member, so its profit is premium-weighted.  The
 strategy buys High and sells Low and is evaluated on relative profit.
 
-Ranking windows are partitioned by month and hold one row per underlying, so
-their size is bounded by the number of underlyings, not by the data volume.
-Series windows (running value, returns) hold one row per month and variant.
+Each side is ranked by its own ``row_number() <= n`` window per month.  In that
+form Spark plans a partial top-``n`` (``WindowGroupLimit``) in every task
+before the month shuffle, so a month ships at most ``n`` rows per task and
+side, however many underlyings it lists.  Series windows (running value,
+returns) hold one row per month and variant.
 
 Totals are added exactly (see :func:`straddlekit.functions.nulls.exact_sum`):
 when High and Low hold the same straddles -- a month with fewer than ``2n``
@@ -67,6 +69,14 @@ def _high_order(by: str):
     return [F.col(by).desc_nulls_first(), F.col("ticker").desc_nulls_first()]
 
 
+def _top_side(straddles: DataFrame, strat: str, order: list, n: int, extra: dict | None = None) -> DataFrame:
+    """The first ``n`` straddles of each month in ``order``, tagged with the side."""
+    month = Window.partitionBy("year", "month").orderBy(*order)
+    ranked = straddles.withColumn("rank", F.row_number().over(month)).filter(F.col("rank") <= n)
+    tags = {"strat": F.lit(strat), **(extra or {})}
+    return ranked.select(*straddles.columns, *[v.alias(k) for k, v in tags.items()], "rank")
+
+
 def portfolio_members(straddles: DataFrame, n: int = PORTFOLIO_SIZE, high_by: str = HIGH_BY, low_by: str = LOW_BY) -> DataFrame:
     """Each month's chosen straddles per side with their rank (1 = chosen first).
 
@@ -75,24 +85,8 @@ def portfolio_members(straddles: DataFrame, n: int = PORTFOLIO_SIZE, high_by: st
     ticker).  A month with fewer than ``n`` straddles uses them all, so a
     straddle can sit on both sides.
     """
-    month = Window.partitionBy("year", "month")
-    ranked = straddles.withColumns(
-        {
-            "__hr": F.row_number().over(month.orderBy(*_high_order(high_by))),
-            "__lr": F.row_number().over(month.orderBy(*_low_order(low_by))),
-        }
-    ).filter((F.col("__hr") <= n) | (F.col("__lr") <= n))
-    sides = F.explode(
-        F.array(
-            F.struct(F.lit("High").alias("strat"), F.col("__hr").alias("rank")),
-            F.struct(F.lit("Low").alias("strat"), F.col("__lr").alias("rank")),
-        )
-    )
-    return (
-        ranked.select("*", sides.alias("__side"))
-        .select("*", "__side.strat", "__side.rank")
-        .filter(F.col("rank") <= n)
-        .drop("__side", "__hr", "__lr")
+    return _top_side(straddles, "High", _high_order(high_by), n).unionByName(
+        _top_side(straddles, "Low", _low_order(low_by), n)
     )
 
 
@@ -187,31 +181,22 @@ def portfolio_value_index(portfolios: DataFrame, base: float = 100.0, keys: list
 def backtest_grid(straddles: DataFrame, sizes=range(1, 11), rankings=RANKINGS, cost_share: float = COST_SHARE) -> DataFrame:
     """The long-short strategy for every portfolio size and ranking choice, in one job.
 
-    Each straddle is ranked once per side and ranking column; it belongs to
-    every variant whose size is at least its rank, which ``explode`` over a
-    short integer sequence expresses without a join.  Portfolios are
+    Each straddle is ranked once per side and ranking column (keeping the
+    first ``max(sizes)``); it belongs to every variant whose size is at least
+    its rank, which ``explode`` over a short integer sequence expresses
+    without a join.  Portfolios are
     aggregated per (size, ranking, side) and then paired into every
     (high_by, low_by) combination.
     """
     sizes = list(sizes)
     top = max(sizes)
-    month = Window.partitionBy("year", "month")
-    ranks = {}
-    for by in rankings:
-        ranks[f"__h_{by}"] = F.row_number().over(month.orderBy(*_high_order(by)))
-        ranks[f"__l_{by}"] = F.row_number().over(month.orderBy(*_low_order(by)))
-    ranked = straddles.withColumns(ranks)
-    entries = F.array(
-        *[
-            F.struct(F.lit(side).alias("strat"), F.lit(by).alias("by"), F.col(f"__{tag}_{by}").alias("rank"))
-            for by in rankings
-            for side, tag in (("High", "h"), ("Low", "l"))
-        ]
-    )
+    sides_by = [
+        _top_side(straddles, side, order(by), top, {"by": F.lit(by)})
+        for by in rankings
+        for side, order in (("High", _high_order), ("Low", _low_order))
+    ]
     members = (
-        ranked.select("*", F.explode(entries).alias("__e"))
-        .select("*", "__e.strat", "__e.by", "__e.rank")
-        .filter(F.col("rank") <= top)
+        reduce(DataFrame.unionByName, sides_by)
         .withColumn("n", F.explode(F.sequence(F.greatest(F.col("rank"), F.lit(min(sizes))), F.lit(top))))
         .filter(F.col("n").isin(sizes))
     )

@@ -2,6 +2,7 @@
 
 import os
 
+from straddlekit.operators import portfolios
 from straddlekit.plans import pipeline
 
 
@@ -23,3 +24,12 @@ def test_quote_filters_reach_the_scan(spark, data_root):
     plan = physical(pipeline.cleaned(spark, base))
     pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
     assert pushed and "GreaterThan(best_bid,0.0)" in pushed[0] and "GreaterThan(open_interest,0)" in pushed[0]
+
+
+def test_portfolio_ranking_keeps_a_partial_top_n_before_the_month_shuffle(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    straddles = pipeline.study_straddles(spark, base)
+    sides = {portfolios.portfolio_members(straddles): 2, portfolios.backtest_grid(straddles): 2 * len(portfolios.RANKINGS)}
+    for df, ranked_sides in sides.items():
+        # Each side's ranking is limited once before its Exchange and once after it.
+        assert physical(df).count("WindowGroupLimit (") == 2 * ranked_sides
