@@ -237,3 +237,59 @@ def straddle_month_counts(straddles: DataFrame, members: DataFrame) -> DataFrame
     return counts.join(both, ["year", "month"], "left").select(
         "year", "month", "straddles", F.coalesce(F.col("shared"), F.lit(0)).cast("long").alias("shared")
     )
+
+
+def portfolio_turnover(members: DataFrame) -> DataFrame:
+    """Per month and side: members, members held the calendar month before, turnover.
+
+    ``turnover`` is the share of a side's members that it did not hold in the
+    previous calendar month; it is NULL when that side had no portfolio then.
+    Members are matched by ticker (NULL is one name).  Both inputs of the
+    joins hold at most ``2n`` rows per month.
+    """
+    idx = F.col("year") * 12 + F.col("month") - 1
+    held = members.select("strat", "ticker", idx.alias("__i"))
+    prior = held.select(
+        F.col("strat").alias("__ps"), F.col("ticker").alias("__pt"), (F.col("__i") + 1).alias("__pi"), F.lit(1).alias("__kept")
+    )
+    flagged = held.join(
+        prior,
+        (F.col("strat") == F.col("__ps")) & F.col("ticker").eqNullSafe(F.col("__pt")) & (F.col("__i") == F.col("__pi")),
+        "left",
+    )
+    sides = flagged.groupBy("__i", "strat").agg(
+        F.count(F.lit(1)).alias("members"), F.count("__kept").alias("kept")
+    )
+    before = sides.select((F.col("__i") + 1).alias("__i"), F.col("strat"), F.lit(True).alias("__had"))
+    out = sides.join(before, ["__i", "strat"], "left")
+    return out.select(
+        (F.floor(F.col("__i") / 12)).cast("int").alias("year"),
+        (F.col("__i") % 12 + 1).cast("int").alias("month"),
+        "strat",
+        "members",
+        "kept",
+        F.when(F.col("__had"), 1.0 - F.col("kept") / F.col("members")).alias("turnover"),
+    )
+
+
+def industry_straddle_returns(straddles: DataFrame) -> DataFrame:
+    """Per month and industry group: straddle count, premium, payoff and profits.
+
+    ``profit_rel`` is premium-weighted like a portfolio's (one unit of every
+    straddle of the group); ``mean_profit_rel`` is the plain mean of the
+    straddles' own relative profits.  A missing value of one straddle makes
+    the group's total missing.  A missing industry group is one group.
+    """
+    s = straddles.withColumn("__pr", ratio(F.col("payoff") - F.col("mid"), "mid"))
+    g = s.groupBy("year", "month", "industry_group").agg(
+        F.count(F.lit(1)).alias("straddles"),
+        exact_sum("mid").alias("mid"),
+        exact_sum("payoff").alias("payoff"),
+        exact_mean("__pr").alias("mean_profit_rel"),
+    )
+    return g.select(
+        "year", "month", "industry_group", "straddles", "mid", "payoff",
+        (F.col("payoff") - F.col("mid")).alias("profit"),
+        ratio(F.col("payoff") - F.col("mid"), "mid").alias("profit_rel"),
+        "mean_profit_rel",
+    )

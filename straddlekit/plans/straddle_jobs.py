@@ -179,6 +179,31 @@ FROM c LEFT JOIN s ON c.year = s.year AND c.month = s.month
 """
 
 
+PORTFOLIO_TURNOVER_SQL = f"""
+WITH h AS (SELECT strat, ticker, year * 12 + month - 1 AS i FROM ({members_sql()})),
+f AS (
+  SELECT h.i, h.strat, count(*) AS members, count(p.i) AS kept
+  FROM h LEFT JOIN h p ON p.strat = h.strat AND p.ticker IS NOT DISTINCT FROM h.ticker AND p.i + 1 = h.i
+  GROUP BY h.i, h.strat
+)
+SELECT CAST(f.i // 12 AS INTEGER) AS year, CAST(f.i % 12 + 1 AS INTEGER) AS month, f.strat,
+       f.members, f.kept,
+       CASE WHEN b.i IS NOT NULL THEN 1.0 - f.kept / f.members END AS turnover
+FROM f LEFT JOIN f b ON b.strat = f.strat AND b.i + 1 = f.i
+"""
+
+INDUSTRY_STRADDLE_RETURNS_SQL = f"""
+SELECT year, month, industry_group, straddles, mid, payoff, payoff - mid AS profit,
+       (payoff - mid) / nullif(mid, 0) AS profit_rel, mean_profit_rel
+FROM (
+  SELECT year, month, industry_group, count(*) AS straddles,
+         {_exact('sum', 'mid')} AS mid, {_exact('sum', 'payoff')} AS payoff,
+         {_exact('avg', 'pr')} AS mean_profit_rel
+  FROM (SELECT *, (payoff - mid) / nullif(mid, 0) AS pr FROM ({STUDY_STRADDLES_SQL}))
+  GROUP BY year, month, industry_group
+)
+"""
+
 def _grid_sides_sql() -> str:
     ranks = []
     for by in ("signal", "signal_rel"):
@@ -270,3 +295,13 @@ def straddle_month_counts(spark: SparkSession, base: str) -> DataFrame:
     s = pipeline.straddle_table(spark, base)
     members = portfolios.portfolio_members(portfolios.exclude_outliers(s))
     return portfolios.straddle_month_counts(s, members)
+
+
+def portfolio_turnover(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each side's members replaced from one month to the next."""
+    return portfolios.portfolio_turnover(portfolios.portfolio_members(pipeline.study_straddles(spark, base)))
+
+
+def industry_straddle_returns(spark: SparkSession, base: str) -> DataFrame:
+    """The study's straddle profits per month and industry group."""
+    return portfolios.industry_straddle_returns(pipeline.study_straddles(spark, base))

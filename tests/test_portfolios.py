@@ -90,3 +90,40 @@ def test_outlier_rule_drops_named_and_missing_ticker_rows(spark):
     rows = [(2022, 9, t, dt.date(2022, 9, 26), 1.0, 0.1, 1.0, 0.2, 0.2, 0.0, 1.0) for t in ["BHVN", None, "KEEP"]]
     s = spark.createDataFrame(rows, STRADDLE)
     assert [r.ticker for r in portfolios.exclude_outliers(s).collect()] == ["KEEP"]
+
+
+def test_turnover_matches_names_across_calendar_months(spark):
+    rows = [
+        (2021, 11, "High", "A"), (2021, 11, "High", None), (2021, 11, "Low", "B"),
+        (2021, 12, "High", "A"), (2021, 12, "High", None), (2021, 12, "High", "C"), (2021, 12, "Low", "A"),
+        (2022, 1, "High", "C"), (2022, 1, "High", "D"),
+        (2022, 3, "High", "D"),  # February is missing
+    ]
+    m = spark.createDataFrame(rows, "year int, month int, strat string, ticker string")
+    out = {(r.year, r.month, r.strat): r for r in portfolios.portfolio_turnover(m).collect()}
+    assert len(out) == 6
+    assert out[(2021, 11, "High")].turnover is None and out[(2021, 11, "Low")].turnover is None
+    # A and the missing ticker stay, C is new; Low swaps B for A.
+    dec = out[(2021, 12, "High")]
+    assert (dec.members, dec.kept) == (3, 2) and dec.turnover == pytest.approx(1 / 3)
+    assert out[(2021, 12, "Low")].turnover == pytest.approx(1.0)
+    # The year boundary counts as consecutive months.
+    jan = out[(2022, 1, "High")]
+    assert (jan.members, jan.kept) == (2, 1) and jan.turnover == pytest.approx(0.5)
+    assert out[(2022, 3, "High")].kept == 0 and out[(2022, 3, "High")].turnover is None
+
+
+def test_industry_returns_weight_by_premium_and_keep_missing_groups(spark):
+    rows = [
+        (2021, 3, "A", "tech", 1.0, 2.0), (2021, 3, "B", "tech", 3.0, 2.0),
+        (2021, 3, "C", None, 2.0, 1.0), (2021, 3, "D", "bank", 1.0, None),
+        (2021, 4, "A", "tech", 2.0, 3.0),
+    ]
+    s = spark.createDataFrame(rows, "year int, month int, ticker string, industry_group string, mid double, payoff double")
+    out = {(r.month, r.industry_group): r for r in portfolios.industry_straddle_returns(s).collect()}
+    tech = out[(3, "tech")]
+    assert tech.straddles == 2 and tech.mid == 4.0 and tech.payoff == 4.0 and tech.profit == 0.0
+    assert tech.profit_rel == 0.0 and tech.mean_profit_rel == pytest.approx((1.0 + -1 / 3) / 2)
+    assert out[(3, None)].profit_rel == pytest.approx(-0.5)
+    assert out[(3, "bank")].payoff is None and out[(3, "bank")].profit_rel is None
+    assert out[(4, "tech")].profit_rel == pytest.approx(0.5)
