@@ -73,6 +73,12 @@ def attach_prices(first: DataFrame, weekly: DataFrame) -> DataFrame:
 
 def candidate_legs(first: DataFrame, weekly: DataFrame, band: tuple[float, float] = MONEYNESS_BAND) -> DataFrame:
     """Priced contracts with volatility signals inside the moneyness band."""
+    lo, hi = band
+    return priced_contracts(first, weekly).filter(F.col("moneyness").between(lo, hi))
+
+
+def priced_contracts(first: DataFrame, weekly: DataFrame) -> DataFrame:
+    """Contracts priced at entry and expiry, with volatility signals and moneyness."""
     call, put = F.col("cp_flag") == "C", F.col("cp_flag") == "P"
     priced = attach_prices(first, weekly).withColumns(
         {"strike": F.col("strike_price") / 1000.0, "imp_vola": F.col("impl_volatility")}
@@ -88,8 +94,7 @@ def candidate_legs(first: DataFrame, weekly: DataFrame, band: tuple[float, float
             "moneyness": F.when(call, ratio("price", "strike")).when(put, ratio("strike", "price")),
         }
     )
-    lo, hi = band
-    return signals.filter(F.col("moneyness").between(lo, hi))
+    return signals
 
 
 def option_legs(first: DataFrame, weekly: DataFrame, band: tuple[float, float] = MONEYNESS_BAND) -> DataFrame:
@@ -131,3 +136,33 @@ def straddles(legs: DataFrame) -> DataFrame:
         F.col("__call.exdate").alias("exdate"),
         *STRADDLE_COLUMNS[7:],
     )
+
+
+def band_coverage(first: DataFrame, weekly: DataFrame, band: tuple[float, float] = MONEYNESS_BAND) -> DataFrame:
+    """How often the moneyness band leaves an underlying without a leg.
+
+    Per year and month of the quote date and option type: underlyings with a
+    priced contract, those with a contract inside ``band`` (a leg), the share
+    left without one, and the mean and largest |moneyness - 1| of the legs
+    (the closest contract of each underlying).  A missing ticker is one
+    underlying, as in :func:`option_legs`.  Both steps aggregate with a
+    map-side partial step.
+    """
+    lo, hi = band
+    inside = F.col("moneyness").between(lo, hi)
+    per_name = (
+        priced_contracts(first, weekly)
+        .groupBy(F.year("date").alias("year"), F.month("date").alias("month"), "cp_flag", "ticker")
+        .agg(F.min(F.when(inside, F.abs(F.col("moneyness") - 1.0))).alias("__dist"))
+    )
+    g = per_name.groupBy("year", "month", "cp_flag").agg(
+        F.count(F.lit(1)).alias("priced"),
+        F.count("__dist").alias("with_leg"),
+        F.avg("__dist").alias("mean_distance"),
+        F.max("__dist").alias("max_distance"),
+    )
+    return g.select(
+        "year", "month", "cp_flag", "priced", "with_leg",
+        (1.0 - F.col("with_leg") / F.col("priced")).alias("empty_share"),
+        "mean_distance", "max_distance",
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from straddlekit.operators import portfolios
+from straddlekit.operators import portfolios, quotes
 from straddlekit.operators import straddles as straddle_ops
 from straddlekit.plans import pipeline
 from straddlekit.plans.equity_jobs import EQUITY_WEEKLY_VOLATILITY_SQL
@@ -12,7 +12,7 @@ from straddlekit.plans.quote_jobs import CONTRACT_FIRST_QUOTES_SQL
 from straddlekit.session import run_dir
 from straddlekit.sources.sinks import write_and_read, write_table
 
-OPTION_LEGS_SQL = f"""
+PRICED_CONTRACTS_SQL = f"""
 WITH q AS ({CONTRACT_FIRST_QUOTES_SQL}),
 e AS ({EQUITY_WEEKLY_VOLATILITY_SQL}),
 j AS (
@@ -24,13 +24,15 @@ j AS (
   JOIN e e2 ON q.ticker IS NOT DISTINCT FROM e2.ticker AND year(q.exdate) = e2.year
            AND (dayofyear(q.exdate) - 1) // 7 + 1 = e2.week
   WHERE q.impl_volatility IS NOT NULL AND q.strike_price IS NOT NULL
-),
-s AS (
-  SELECT *, hist_vola - imp_vola AS signal, hist_vola / nullif(imp_vola, 0) AS signal_rel,
-         CASE WHEN cp_flag = 'C' THEN price / nullif(strike, 0)
-              WHEN cp_flag = 'P' THEN strike / nullif(price, 0) END AS moneyness
-  FROM j
-),
+)
+SELECT *, hist_vola - imp_vola AS signal, hist_vola / nullif(imp_vola, 0) AS signal_rel,
+       CASE WHEN cp_flag = 'C' THEN price / nullif(strike, 0)
+            WHEN cp_flag = 'P' THEN strike / nullif(price, 0) END AS moneyness
+FROM j
+"""
+
+OPTION_LEGS_SQL = f"""
+WITH s AS ({PRICED_CONTRACTS_SQL}),
 p AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY ticker, cp_flag, year(date), month(date)
@@ -204,6 +206,17 @@ FROM (
 )
 """
 
+STRADDLE_LEGS_BY_MONEYNESS_SQL = f"""
+WITH t AS (
+  SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, cp_flag, ticker,
+         min(abs(moneyness - 1)) FILTER (WHERE moneyness BETWEEN 0.9 AND 1.1) AS dist
+  FROM ({PRICED_CONTRACTS_SQL}) GROUP BY ALL
+)
+SELECT year, month, cp_flag, count(*) AS priced, count(dist) AS with_leg,
+       1.0 - count(dist) / count(*) AS empty_share, avg(dist) AS mean_distance, max(dist) AS max_distance
+FROM t GROUP BY year, month, cp_flag
+"""
+
 def _grid_sides_sql() -> str:
     ranks = []
     for by in ("signal", "signal_rel"):
@@ -305,3 +318,9 @@ def portfolio_turnover(spark: SparkSession, base: str) -> DataFrame:
 def industry_straddle_returns(spark: SparkSession, base: str) -> DataFrame:
     """The study's straddle profits per month and industry group."""
     return portfolios.industry_straddle_returns(pipeline.study_straddles(spark, base))
+
+
+def straddle_legs_by_moneyness(spark: SparkSession, base: str) -> DataFrame:
+    """Underlyings per month and option type with and without a contract near the money."""
+    entries = quotes.first_quotes(pipeline.cleaned(spark, base), columns=straddle_ops.QUOTE_INPUTS)
+    return straddle_ops.band_coverage(entries, pipeline.weekly(spark, base))

@@ -91,3 +91,26 @@ def test_payoff_is_never_negative_and_keeps_null_flags_out(spark):
     ])
     legs = straddles.option_legs(q, weekly(spark)).collect()
     assert all(r.payoff >= 0 for r in legs)
+
+
+def test_band_coverage_counts_underlyings_with_and_without_a_leg(spark):
+    # Calls with strike 100 while the stocks trade at 89, 95, 95, 110 and 111; one put at 95.
+    rows = []
+    for i, price in enumerate([89.0, 95.0, 110.0, 111.0]):
+        rows.append((dt.date(2021, 1, 4), f"T{i}", price, 0.0, 0.3, 2021, 1))
+        rows.append((dt.date(2021, 1, 29), f"T{i}", price, 0.0, 0.3, 2021, 5))
+    w = spark.createDataFrame(rows, WEEKLY)
+    q = first_quote(spark, [
+        *[contract(10 + i, "C", 100000, 1.0, 1.1, 0.2, ticker=f"T{i}") for i in range(4)],
+        contract(20, "C", 97000, 1.0, 1.1, 0.2, ticker="T1"),
+        contract(21, "P", 100000, 1.0, 1.1, 0.2, ticker="T1"),
+    ])
+    out = {r.cp_flag: r for r in straddles.band_coverage(q, w).collect()}
+    calls, puts = out["C"], out["P"]
+    assert (calls.year, calls.month, calls.priced, calls.with_leg) == (2021, 1, 4, 2)
+    assert calls.empty_share == pytest.approx(0.5)
+    # T1's closest call is the 97 strike (95 / 97), T2's is 110 / 100.
+    assert calls.mean_distance == pytest.approx(((1 - 95 / 97) + 0.1) / 2)
+    assert calls.max_distance == pytest.approx(0.1)
+    assert (puts.priced, puts.with_leg, puts.empty_share) == (1, 1, 0.0)
+    assert puts.max_distance == pytest.approx(100 / 95 - 1)
