@@ -33,3 +33,14 @@ def test_portfolio_ranking_keeps_a_partial_top_n_before_the_month_shuffle(spark,
     for df, ranked_sides in sides.items():
         # Each side's ranking is limited once before its Exchange and once after it.
         assert physical(df).count("WindowGroupLimit (") == 2 * ranked_sides
+
+
+def test_first_quote_pick_combines_on_the_map_side(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    lines = physical(pipeline.first(spark, base)).splitlines()
+    steps = [line.split(" ", 1)[1].strip() for line in lines if line.startswith("(")]
+    exchange = steps.index("Exchange")
+    # A partial min per contract runs before the shuffle, the final one after it.
+    assert any(s.endswith("Aggregate") for s in steps[:exchange])
+    assert any(s.endswith("Aggregate") for s in steps[exchange:])
+    assert any("partial_min(struct(" in line for line in lines)
