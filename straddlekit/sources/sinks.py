@@ -75,7 +75,10 @@ def reshard(df: DataFrame, path: str, files: int = 25) -> None:
     """Rewrite ``df`` as exactly ``files`` Parquet files of similar size.
 
     Round-robin repartitioning spreads rows evenly (and Spark sorts before it,
-    so a retried task produces the same split); one file per partition.
+    so a retried task produces the same split); one file per partition.  Each
+    file is written by one task, so ``files`` should grow with the table (its
+    size over a target file size such as 256 MB) for the write to use the
+    cluster.
     """
     df.repartition(files).write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(path)
 
