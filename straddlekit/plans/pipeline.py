@@ -49,10 +49,10 @@ def straddle_table(spark: SparkSession, base: str) -> DataFrame:
 def study_straddles(spark: SparkSession, base: str) -> DataFrame:
     """Straddles entering the backtest: the hand-removed outlier excluded.
 
-    Checkpointed: the table holds one row per underlying and month, so it is
-    small at any quote volume, and every portfolio side ranks it in its own
-    branch."""
-    return cut_lineage(spark, portfolios.exclude_outliers(straddle_table(spark, base)))
+    Every portfolio side ranks this table in its own branch; adaptive
+    execution reuses the branches' identical shuffles, so it is computed once
+    per job."""
+    return portfolios.exclude_outliers(straddle_table(spark, base))
 
 
 def monthly_portfolios(spark: SparkSession, base: str) -> DataFrame:
