@@ -1,6 +1,6 @@
 """Finding benchmark passages in a corpus by latent semantic retrieval.
 
-A randomised singular value decomposition of TF-IDF passages, computed where the
+A randomised singular value decomposition of TF-IDF passages, sketched where the
 documents are, gives every word a place in a latent space.  Passages near a
 benchmark item there are candidates; the longest common subsequence of words and
 the item's closing words then decide, which also catches reworded copies.
@@ -11,20 +11,24 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import islice
 from typing import NamedTuple
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
+from straddlekit.llm.prints import Prints
+
 BUCKET_BITS = 14
 BUCKETS = 1 << BUCKET_BITS
+ROWS = 160
 PASSAGE = 32
-BLOCK = 1 << 16
+BLOCK = 1 << 14
 ITEMS = 20_000
-SPACES = bytes.maketrans(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", b" " * 32)
+SLICE_BYTES = 1 << 20
+WORD_BYTES = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
 
 
 class Space(NamedTuple):
@@ -42,61 +46,62 @@ class Items(NamedTuple):
     pieces: np.ndarray
 
 
-def word_numbers(text: str | None) -> np.ndarray:
-    """A number for each word, whatever its case and the ASCII punctuation around it."""
-    words = (text or "").lower().encode().translate(SPACES).split()
-    return np.fromiter(map(crc32, words), np.uint32, len(words))
+def word_numbers(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A number for each word of some texts, and where each text's words end, a few texts at a time.
+
+    Case and ASCII punctuation do not count; null is empty.
+    """
+    texts = pc.utf8_lower(pc.fill_null(texts, ""))
+    sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < len(texts):
+        before = sizes[at - 1] if at else 0
+        end = max(at + 1, int(np.searchsorted(sizes, before + SLICE_BYTES)))
+        raw = np.frombuffer("".join(texts.slice(at, end - at).to_pylist()).encode(), np.uint8)
+        ends = sizes[at:end] - before
+        inside = np.concatenate((WORD_BYTES[raw], [False]))
+        stops = inside.copy()
+        fresh = np.concatenate(([True], ~inside[:-1]))
+        fresh[ends] = True
+        starts = np.flatnonzero(inside & fresh)
+        stops[:-1] &= ~inside[1:]
+        stops[ends[ends > 0] - 1] |= inside[ends[ends > 0] - 1]
+        numbers = Prints(raw).of(starts, np.flatnonzero(stops) + 1) >> np.uint64(32)
+        yield numbers.astype(np.uint32), np.searchsorted(starts, ends)
+        at = end
 
 
 def _buckets(words: np.ndarray) -> np.ndarray:
     return ((words * np.uint32(2654435761)) >> np.uint32(32 - BUCKET_BITS)).astype(np.int64)
 
 
-class _Sketch:
-    """Passage counts of each bucket, and the passages' co-occurrence times a random matrix."""
+def _sketch(texts: Iterator[pa.Array]) -> np.ndarray:
+    """The passages' word counts, each passage added to or taken from one of the rows, and all counts last.
 
-    def __init__(self, width: int):
-        self.random = np.random.default_rng(0).standard_normal((BUCKETS, width), np.float32)
-        self.total = np.zeros((BUCKETS, width + 1))
-
-    def add(self, words: np.ndarray, starts: np.ndarray) -> None:
-        """Add passages that begin at ``starts``."""
+    The rows of such a sketch span nearly the same leading directions as the passages.
+    """
+    total = np.zeros((ROWS + 1) * BUCKETS, np.float32)
+    for words, ends in (part for array in texts for part in word_numbers(array)):
+        if not len(words):
+            continue
+        within = np.arange(len(words)) - np.repeat(np.concatenate(([0], ends[:-1])), np.diff(ends, prepend=0))
+        starts = np.flatnonzero(within % PASSAGE == 0)
+        draw = np.add.reduceat(words, starts) * np.uint32(2654435761)
+        row = ((draw >> np.uint32(8)) % np.uint32(ROWS)).astype(np.int64) * BUCKETS
+        lengths = np.diff(starts, append=len(words))
         buckets = _buckets(words)
-        passages = np.add.reduceat(self.random[buckets], starts)
-        owner = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(words)))
-        order = np.argsort(buckets, kind="stable")
-        rows, first, counts = np.unique(buckets[order], return_index=True, return_counts=True)
-        self.total[rows, :-1] += np.add.reduceat(passages[owner[order]], first)
-        self.total[rows, -1] += counts
-
-
-def _passages(texts: Iterator[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Words and passage starts, in blocks of whole passages."""
-    words, starts, size = [], [], 0
-    for text in texts:
-        numbers = word_numbers(text)
-        for i in range(0, len(numbers), BLOCK):
-            part = numbers[i : i + BLOCK]
-            words.append(part)
-            starts.append(np.arange(0, len(part), PASSAGE) + size)
-            size += len(part)
-            if size >= BLOCK:
-                yield np.concatenate(words), np.concatenate(starts)
-                words, starts, size = [], [], 0
-    if size:
-        yield np.concatenate(words), np.concatenate(starts)
-
-
-def _corpus_sketch(docs: DataFrame, width: int) -> np.ndarray:
-    """The sketch of all documents, summed over tasks block by block."""
-    rows = 1 << 8
+        sign = np.where(draw >> np.uint32(31), np.float32(1), np.float32(-1))
+        np.add.at(total, np.repeat(row, lengths) + buckets, np.repeat(sign, lengths))
+        total[ROWS * BUCKETS :] += np.bincount(buckets, minlength=BUCKETS)
+    return total.reshape(-1, BUCKETS)
+
+
+def _corpus_sketch(docs: DataFrame) -> np.ndarray:
+    """The sketch of all documents, summed over tasks row by row."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = _Sketch(width)
-        for words, starts in _passages(t.as_py() for batch in batches for t in batch.column(0)):
-            own.add(words, starts)
-        parts = own.total.astype(np.float32).reshape(-1, rows * (width + 1))
-        yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array([p.tobytes() for p in parts])], ["part", "total"])
+        rows = _sketch(batch.column(0) for batch in batches)
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(rows)), pa.int32()), pa.array([r.tobytes() for r in rows])], ["part", "total"])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
@@ -107,11 +112,10 @@ def _corpus_sketch(docs: DataFrame, width: int) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(totals, pa.int32()), pa.array([t.tobytes() for t in totals.values()])], ["part", "total"])
 
     kind = "part int, total binary"
-    sums = docs.select("text").mapInArrow(sketch, kind).repartition("part").mapInArrow(add_up, kind).collect()
-    total = np.zeros((BUCKETS // rows, rows * (width + 1)))
-    for row in sums:
+    total = np.zeros((ROWS + 1, BUCKETS))
+    for row in docs.select("text").mapInArrow(sketch, kind).repartition("part").mapInArrow(add_up, kind).collect():
         total[row["part"]] = np.frombuffer(row["total"])
-    return total.reshape(BUCKETS, width + 1)
+    return total
 
 
 def latent_space(docs: DataFrame, benchmark_texts: list[str | None], rank: int) -> Space:
@@ -119,20 +123,19 @@ def latent_space(docs: DataFrame, benchmark_texts: list[str | None], rank: int)
 
     The benchmark weighs as much as the corpus, so that the space tells its items apart.
     """
-    width = rank + 16
-    corpus, own = _corpus_sketch(docs, width), _Sketch(width)
-    for words, starts in _passages(iter(benchmark_texts)):
-        own.add(words, starts)
-    counts = corpus[:, -1] + own.total[:, -1]
+    sketches = [_corpus_sketch(docs), _sketch(iter([pa.array(benchmark_texts, pa.string())])).astype(np.float64)]
+    counts = sum(s[-1] for s in sketches)
     rarity = np.log1p(counts.sum() / PASSAGE / np.maximum(counts, 1))
-    weight = max(1.0, corpus[:, -1].sum() / max(1.0, own.total[:, -1].sum()))
-    seen = corpus[:, :-1] + weight * own.total[:, :-1]
-    core = own.random.T.astype(np.float64) @ seen
-    values, vectors = np.linalg.eigh((core + core.T) / 2)
-    good = values > max(values.max(), 0) * 1e-9
-    half = rarity[:, None] * seen @ (vectors[:, good] / np.sqrt(values[good]))
-    left = np.linalg.svd(half, full_matrices=False)[0][:, :rank]
-    return Space((rarity[:, None] * left).astype(np.float32))
+    rows = [s[:-1] * rarity for s in sketches]
+    rows = np.concatenate([r / max(np.linalg.norm(r), 1e-9) for r in rows])
+    values, vectors = np.linalg.eigh(rows @ rows.T)
+    leading = np.flatnonzero(values > 1e-12)[-rank:]
+    right = rows.T @ (vectors[:, leading] / np.sqrt(values[leading]))
+    return Space((rarity[:, None] * right).astype(np.float32))
+
+
+def _by_text(texts: pa.Array) -> list[np.ndarray]:
+    return [words for numbers, ends in word_numbers(texts) for words in np.split(numbers, ends[:-1])]
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -140,7 +143,7 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 
 def _prepare(ids: list, texts: list[str | None], space: Space) -> Items:
-    words = [word_numbers(t) for t in texts]
+    words = _by_text(pa.array(texts, pa.string()))
     owner, pieces = [], []
     for item, numbers in enumerate(words):
         for part in np.array_split(numbers, max(1, round(len(numbers) / PASSAGE))):
@@ -169,14 +172,17 @@ def _leaked(item: list[int], region: list[int], share: float, answer: int) -> bo
     return common_length(item, region) >= share * len(item) and 2 * common_length(closing, region) >= len(closing)
 
 
-def _search(text: str | None, space: Space, items: Items, cosine: float, share: float, answer: int) -> list:
-    """Ids of the items that the text holds."""
-    words = word_numbers(text)
+def _search(words: np.ndarray, space: Space, items: Items, cosine: float, share: float, answer: int) -> list:
+    """Ids of the items that a text's words hold."""
     found, seen = set(), set()
     half = PASSAGE // 2
     for at in range(0, len(words), BLOCK):
         part = words[at : at + BLOCK + half]
-        sums = np.add.reduceat(space.words[_buckets(part)], np.arange(0, len(part), half))
+        places = np.take(space.words, _buckets(part), axis=0)
+        whole = len(part) // half
+        sums = np.einsum("pwk->pk", places[: whole * half].reshape(whole, half, places.shape[1]))
+        if len(part) % half:
+            sums = np.concatenate((sums, places[whole * half :].sum(axis=0, keepdims=True)))
         windows = sums if len(sums) == 1 else sums[:-1] + sums[1:]
         likeness = _unit(windows) @ items.pieces.T
         for window, piece in np.argwhere(likeness >= cosine).tolist():
@@ -192,7 +198,7 @@ def _search(text: str | None, space: Space, items: Items, cosine: float, share:
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, rank: int = 96, cosine: float = 0.6, share: float = 0.7, answer: int = 5
+    docs: DataFrame, benchmark: DataFrame, rank: int = 128, cosine: float = 0.65, share: float = 0.7, answer: int = 5
 ) -> DataFrame:
     """All rows and columns of ``docs``, and ``leaks``: the ``item_id`` of each benchmark item in the text.
 
@@ -215,8 +221,7 @@ def find_leaks(
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             space, items = shared.value
             for batch in batches:
-                texts = batch.column("text")
-                leaks = [_search(t.as_py(), space, items, cosine, share, answer) for t in texts]
+                leaks = [_search(words, space, items, cosine, share, answer) for words in _by_text(batch.column("text"))]
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns, pa.array(leaks, pa.list_(pa.array(items.ids).type))], [*batch.schema.names, "_found"]
                 )
