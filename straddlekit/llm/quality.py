@@ -89,16 +89,18 @@ def train(texts: list[str], labels: list[int], size: int = 16, epochs: int = 5,
     return Model(embeddings, weights, bias)
 
 
-def fit(labelled: DataFrame, most: int = 6000) -> Model:
-    """Fit a model to ``text, label`` rows, of which at most ``most`` are read.
+def fit(docs: DataFrame, labels: DataFrame, most: int = 6000) -> Model:
+    """Fit a model to ``docs`` (``doc_id, text``) by ``labels`` (``doc_id, label``).
 
-    The sample is bounded because training is sequential; which rows it takes
-    depends on their hash alone.  Rows without a label are left out.  Without
-    any labelled row the model scores everything 0.5.
+    At most ``most`` labels are used, chosen by the hash of their ``doc_id``,
+    because training is sequential.  Labels other than 0 and 1 are left out.
+    Without any labelled document the model scores everything 0.5.
     """
-    rows = labelled.where("label in (0, 1)").orderBy(F.xxhash64("text", "label"), "label").limit(most).collect()
+    chosen = labels.select("doc_id", "label").where("label in (0, 1)").orderBy(F.xxhash64("doc_id"), "label").limit(most)
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").collect()
     if not rows:
         return Model(np.zeros((1 << BUCKET_BITS, 1), np.float32), np.zeros((1, 2), np.float32), np.zeros(2, np.float32))
+    rows.sort(key=lambda r: (r["doc_id"], r["label"], r["text"] or ""))
     return train([r["text"] for r in rows], [r["label"] for r in rows])
 
 

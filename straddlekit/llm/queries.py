@@ -20,7 +20,7 @@ def held_out() -> Column:
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.Model:
     """The classifier of ``labels.quality``, learned from documents that are not held out."""
     labels = labels.where(~held_out()).select("doc_id", F.col("quality").alias("label"))
-    return quality.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return quality.fit(docs, labels)
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
