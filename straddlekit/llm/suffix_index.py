@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from straddlekit.llm.prints import Prints
 from straddlekit.llm.stages import document_number, written
 
 LENGTH = 100
@@ -29,39 +30,6 @@ RANGE_BYTES = 16 << 20
 ENTRY = np.dtype([("print", "<u8"), ("anchor", "<u4"), ("doc", "<i8"), ("start", "<u4"), ("more", "<u1")])
 SPAN = np.dtype([("doc", "<i8"), ("start", "<u4"), ("end", "<u4")])
 
-_RANDOM = np.random.default_rng(0).integers(0, 1 << 64, 256, np.uint64)
-_FACTOR = 0x9E3779B97F4A7C15
-_POWERS = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
-
-
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash factor and of its inverse."""
-    if len(_POWERS["up"]) < size:
-        for way, factor in (("up", _FACTOR), ("down", pow(_FACTOR, -1, 1 << 64))):
-            steps = np.full(2 * size, factor, np.uint64)
-            steps[0] = 1
-            _POWERS[way] = np.cumprod(steps)
-    return _POWERS["up"][:size], _POWERS["down"][:size]
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ (x >> np.uint64(32))
-
-
-class _Prints:
-    """Fingerprints of any stretches of a text."""
-
-    def __init__(self, raw: bytes):
-        self.up, down = _powers(len(raw) + 1)
-        self.sums = np.zeros(len(raw) + 1, np.uint64)
-        np.cumsum(_RANDOM[np.frombuffer(raw, np.uint8)] * down[:-1], out=self.sums[1:])
-
-    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        stretch = (self.sums[end] - self.sums[start]) * self.up[start]
-        return _mixed(stretch + (end - start).astype(np.uint64))
-
-
 def _entries(prints: np.ndarray, anchor, doc: int, start: np.ndarray, more) -> np.ndarray:
     rows = np.empty(len(prints), ENTRY)
     for name, column in zip(ENTRY.names, (prints, anchor, doc, start, more)):
@@ -73,7 +41,7 @@ def text_entries(raw: bytes, doc: int) -> np.ndarray:
     """The anchored suffixes of a text."""
     if len(raw) < LENGTH:
         return np.empty(0, ENTRY)
-    prints = _Prints(raw)
+    prints = Prints(raw)
     at = np.arange(len(raw) - GRAM + 1)
     grams = prints.of(at, at + GRAM)
     lowest = grams >> np.uint64(32) << np.uint64(32) | at.astype(np.uint64)
@@ -89,13 +57,21 @@ def text_entries(raw: bytes, doc: int) -> np.ndarray:
     return _entries(prints.of(start, last + LENGTH), grams[anchors[start]] & np.uint64(0xFFFFFFFF), doc, start, last - start)
 
 
-def window_entries(raw: bytes, doc: int, stretches: np.ndarray) -> np.ndarray:
-    """One entry for every window of the given entries of a text."""
-    counts = stretches["more"].astype(np.int64) + 1
+def window_entries(raw: bytes, doc: int, spans: np.ndarray) -> np.ndarray:
+    """One entry for every window within the given spans of a text."""
+    counts = spans[:, 1] - spans[:, 0] - LENGTH + 1
     first = np.cumsum(counts) - counts
-    start = np.repeat(stretches["start"].astype(np.int64) - first, counts) + np.arange(counts.sum())
+    start = np.repeat(spans[:, 0] - first, counts) + np.arange(counts.sum())
     start = np.unique(start[start + LENGTH <= len(raw)])
-    return _entries(_Prints(raw).of(start, start + LENGTH), 0, doc, start, 0)
+    return _entries(Prints(raw).of(start, start + LENGTH), 0, doc, start, 0)
+
+
+def covered_spans(rows: np.ndarray) -> np.ndarray:
+    """What the windows of some entries cover."""
+    spans = np.empty(len(rows), SPAN)
+    spans["doc"], spans["start"] = rows["doc"], rows["start"]
+    spans["end"] = rows["start"] + rows["more"].astype(np.uint32) + LENGTH
+    return spans
 
 
 class LevelIndex:
@@ -106,10 +82,7 @@ class LevelIndex:
         self.copies: list[np.ndarray] = []
 
     def _copy(self, rows: np.ndarray) -> None:
-        spans = np.empty(len(rows), SPAN)
-        spans["doc"], spans["start"] = rows["doc"], rows["start"]
-        spans["end"] = rows["start"] + rows["more"].astype(np.uint32) + LENGTH
-        self.copies.append(spans)
+        self.copies.append(covered_spans(rows))
 
     def add(self, batch: np.ndarray) -> None:
         """Take in a batch of entries and note every one that is a later copy."""
@@ -167,12 +140,17 @@ def _local_index(batches: Iterator[np.ndarray], ranges: int, key: str) -> Iterat
     order = np.argsort(owner, kind="stable")
     parts = np.split(rows[order], np.searchsorted(owner[order], np.arange(1, ranges)))
     spans = np.array_split(index.spans(), ranges)
-    for i in range(0, ranges, 16):
-        yield _packed(list(range(i, min(i + 16, ranges))), parts[i : i + 16], spans[i : i + 16])
+    filled = [i for i in range(ranges) if len(parts[i]) or len(spans[i])]
+    for i in range(0, len(filled), 16):
+        some = filled[i : i + 16]
+        yield _packed(some, [parts[r] for r in some], [spans[r] for r in some])
 
 
 def _merge_ranges(packed: DataFrame, ranges: int) -> DataFrame:
-    """Merge the tasks' arrays of each range, and find the copies among them."""
+    """Merge the tasks' arrays of each range, and find the copies among them.
+
+    Of the entries left, the spans of those come back whose anchor others share.
+    """
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         indexes: dict[int, LevelIndex] = {}
@@ -182,33 +160,37 @@ def _merge_ranges(packed: DataFrame, ranges: int) -> DataFrame:
                 index.copies.append(np.frombuffer(copies, SPAN))
                 index.add(np.frombuffer(entries, ENTRY))
         for part, index in indexes.items():
-            yield _packed([part], [_sharing_anchor(index.entries())], [index.spans()])
+            yield _packed([part], [covered_spans(_sharing_anchor(index.entries()))], [index.spans()])
 
     return packed.repartition(ranges, "range").mapInArrow(merge, PACKED)
 
 
-def _by_document(packed: DataFrame, column: str, kind: np.dtype) -> DataFrame:
-    """``doc, column``: the packed rows of each document."""
+def _by_document(packed: DataFrame, column: str) -> DataFrame:
+    """``doc, column``: each document's packed spans, as structs of start and end."""
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for packed_rows in batch.column(0):
-                rows = np.frombuffer(packed_rows.as_py(), kind)
-                rows = rows[np.argsort(rows["doc"], kind="stable")]
-                docs, first = np.unique(rows["doc"], return_index=True)
-                for i in range(0, len(docs), 10_000):
-                    cuts = [*first[i : i + 10_001].tolist(), len(rows)]
-                    some = docs[i : i + 10_000]
-                    parts = [rows[a:b].tobytes() for a, b in zip(cuts, cuts[1:])][: len(some)]
-                    yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(parts, pa.binary())], ["doc", column])
+            for raw in batch.column(0):
+                spans = np.frombuffer(raw.as_py(), SPAN)
+                for i in range(0, len(spans), 1 << 16):
+                    part = spans[i : i + (1 << 16)]
+                    columns = [pa.array(np.ascontiguousarray(part[x]).astype(np.int64)) for x in SPAN.names]
+                    yield pa.RecordBatch.from_arrays(columns, list(SPAN.names))
+
+    rows = packed.select(column).mapInArrow(unpack, "doc bigint, start bigint, end bigint")
+    return rows.groupBy("doc").agg(F.collect_list(F.struct(F.col("start").cast("int"), F.col("end").cast("int"))).alias(column))
 
-    return packed.select(column).mapInArrow(deal, f"doc bigint, {column} binary").groupBy("doc").agg(F.collect_list(column).alias(column))
+
+def _spans(found: pa.Scalar) -> np.ndarray:
+    """Spans of one document as rows of start and end."""
+    if not found.is_valid:
+        return np.zeros((0, 2), np.int64)
+    return np.stack([x.to_numpy(zero_copy_only=False) for x in found.values.flatten()], axis=1).astype(np.int64)
 
 
 def _covered(spans: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The union of spans, as starts and ends of maximal runs within a text."""
-    spans = spans[np.argsort(spans["start"], kind="stable")]
-    start, end = (np.minimum(spans[x].astype(np.int64), size) for x in ("start", "end"))
+    start, end = np.minimum(spans[np.argsort(spans[:, 0], kind="stable")], size).T
     upto = np.maximum.accumulate(end)
     opens = np.flatnonzero(np.concatenate(([True], start[1:] > upto[:-1])))
     start, end = start[opens], np.concatenate((upto[opens[1:] - 1], upto[-1:]))
@@ -240,21 +222,22 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         def arrays() -> Iterator[np.ndarray]:
             for batch in batches:
                 for i in range(0, batch.num_rows, 500):
-                    rows = zip(*(c.to_pylist() for c in batch.slice(i, 500).columns))
-                    yield np.concatenate([window_entries(raw, doc, np.frombuffer(b"".join(e), ENTRY)) for doc, raw, e in rows])
+                    rows = zip(*(batch.slice(i, 500).column(c) for c in ("doc", "raw", "entries")))
+                    yield np.concatenate([window_entries(raw.as_py(), doc.as_py(), _spans(e)) for doc, raw, e in rows])
 
         yield from _local_index(arrays(), ranges, "print")
 
     whole = written(_merge_ranges(docs.select("doc", "raw").mapInArrow(index_texts, PACKED), ranges), "suffix-copies")
-    partial = docs.join(_by_document(whole, "entries", ENTRY), "doc").select("doc", "raw", "entries")
+    # All columns stay, so that both joins share one shuffle of the texts.
+    partial = docs.join(_by_document(whole, "entries"), "doc").select("doc_id", "doc", "raw", "entries")
     windows = _merge_ranges(partial.mapInArrow(index_windows, PACKED), ranges)
-    spans = _by_document(whole.select("copies").union(windows.select("copies")), "copies", SPAN)
+    spans = _by_document(whole.select("copies").union(windows.select("copies")), "copies")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(i, 1000) for whole in batches for i in range(0, whole.num_rows, 1000)):
             kept, removed = [], []
-            for raw, copies in zip(batch.column("raw").to_pylist(), batch.column("copies").to_pylist()):
-                found = np.frombuffer(b"".join(copies or []), SPAN)
+            for raw, copies in zip(batch.column("raw").to_pylist(), batch.column("copies")):
+                found = _spans(copies)
                 runs = list(zip(*(x.tolist() for x in _covered(found, len(raw))))) if len(found) else []
                 edges = [0, *(x for run in runs for x in run), len(raw)]
                 kept.append(b"".join([raw[a:b] for a, b in zip(edges[::2], edges[1::2])]))
@@ -266,4 +249,4 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, text binary, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>"
-    return docs.join(spans, "doc", "left").select("doc_id", "raw", "copies").mapInArrow(cut, schema)
+    return docs.join(spans, "doc", "left").select("doc_id", "doc", "raw", "copies").mapInArrow(cut, schema)
