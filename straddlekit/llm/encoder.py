@@ -8,8 +8,10 @@ piece goes through the tokenizers library once a worker, and the rest is lookups
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +20,26 @@ from tokenizers import Tokenizer
 
 # How the tokenizer splits a lower-case ASCII word.
 PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ \t-\ra-z0-9]+")
-MOST_PIECES = 1_000_000
-SLICE_BYTES = 8 << 20
+MOST_KNOWN = 300_000
+SLICE_BYTES = 4 << 20
+
+
+class Recent:
+    """Values by key, of which the latest 300,000 to 600,000 are kept."""
+
+    def __init__(self) -> None:
+        self.new: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
+
+    def missing(self, keys: Iterable[str]) -> list[str]:
+        """The distinct keys without a value; the others keep theirs until the next call."""
+        if len(self.new) > MOST_KNOWN:
+            self.new, self.old = {}, self.new
+        return [k for k in dict.fromkeys(keys) if k not in self.new and k not in self.old]
+
+    def get(self, keys: Iterable[str]) -> list[bytes]:
+        new, old = self.new, self.old
+        return [new[k] if k in new else old[k] for k in keys]
 
 
 class WordEncoder:
@@ -29,22 +49,17 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {"": b""}
-
-    def _pieces(self, word: str) -> list[str]:
-        # Special tokens are matched before lowering, and accents may combine differently after it.
-        return PIECES.findall(word.lower()) if word.isascii() and "<|" not in word else [word]
+        self.pieces = Recent()
 
     def words(self, words: list[str]) -> list[bytes]:
         """The ids of each word as 32-bit numbers; a word holds no space or line break."""
-        pieces = list(map(self._pieces, words))
-        if len(self.known) > MOST_PIECES:
-            self.known = {"": b""}
-        new = list({p for word in pieces for p in word if p not in self.known})
+        # Special tokens are matched before lowering, and accents may combine differently after it.
+        split = [PIECES.findall(w.lower()) if w.isascii() and "<|" not in w else [w] for w in words]
+        new = self.pieces.missing(chain.from_iterable(split))
         for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, np.uint32).tobytes()
-        known = self.known
-        return [known[word[0]] if len(word) == 1 else b"".join([known[p] for p in word]) for word in pieces]
+            self.pieces.new[piece] = array("I", found.ids).tobytes()
+        ids = iter(self.pieces.get(chain.from_iterable(split)))
+        return [next(ids) if len(parts) == 1 else b"".join(islice(ids, len(parts))) for parts in split]
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; null is empty."""

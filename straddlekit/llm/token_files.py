@@ -33,9 +33,9 @@ class WaveletMatrix(NamedTuple):
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
         planes, ones = [], []
         for digit in reversed(range(max(1, int(ids.max(initial=0)).bit_length()))):
-            bits = (ids >> ids.dtype.type(digit)) & ids.dtype.type(1) == 1
+            bits = ids & ids.dtype.type(1 << digit) != 0
             planes.append(np.packbits(bits, bitorder="little").tobytes())
-            sums = np.add.reduceat(bits, np.arange(0, len(bits), STEP), dtype=np.int64) if len(bits) else np.zeros(0, np.int64)
+            sums = np.bitwise_count(np.frombuffer(planes[-1].ljust(-(-len(bits) // STEP) * STEP // 8, b"\0"), np.uint64)).reshape(-1, STEP // 64).sum(axis=1)
             ones.append(np.concatenate(([0], np.cumsum(sums))).astype(np.uint32).tobytes())
             ids = np.concatenate((ids[~bits], ids[bits]))
         return cls(len(ids), planes, ones)
@@ -94,14 +94,14 @@ class WaveletMatrix(NamedTuple):
 
     def ids(self) -> np.ndarray:
         """All ids in order."""
-        found = np.zeros(self.length, np.uint32)
+        found = np.zeros(self.length, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for digit, plane in enumerate(reversed(self.planes)):
             bits = np.unpackbits(np.frombuffer(plane, np.uint8), count=self.length, bitorder="little").view(bool)
             before = np.empty_like(found)
             zeros = self.length - np.count_nonzero(bits)
-            before[~bits], before[bits] = found[:zeros], found[zeros:] | np.uint32(1 << digit)
+            before[~bits], before[bits] = found[:zeros], found[zeros:] | found.dtype.type(1 << digit)
             found = before
-        return found
+        return found.astype(np.uint32)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, shard_bytes: int = 16 << 20) -> None:
