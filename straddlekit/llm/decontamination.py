@@ -223,7 +223,7 @@ def find_leaks(
             for batch in batches:
                 leaks = [_search(words, space, items, cosine, share, answer) for words in _by_text(batch.column("text"))]
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pa.array(leaks, pa.list_(pa.array(items.ids).type))], [*batch.schema.names, "_found"]
+                    [*batch.columns, pa.array(leaks, batch.schema.field("leaks").type)], [*batch.schema.names, "_found"]
                 )
 
         found = result.mapInArrow(search, StructType([*result.schema.fields, StructField("_found", kind)]))
