@@ -8,7 +8,7 @@ partial (map-side) aggregation and code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -76,3 +76,10 @@ def nan_to_null(c: Column | str) -> Column:
     """Turn NaN and infinities, which mark undefined results, into NULL."""
     c = _col(c)
     return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join on key columns of both sides where NULL equals NULL; the keys come from ``left``."""
+    other = {k: f"__other_{k}" for k in keys}
+    matches = [F.col(k).eqNullSafe(F.col(o)) for k, o in other.items()]
+    return left.join(right.withColumnsRenamed(other), matches, how).drop(*other.values())

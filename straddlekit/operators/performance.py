@@ -23,7 +23,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from straddlekit.functions.nulls import nan_to_null, ratio
+from straddlekit.functions.nulls import nan_to_null, null_safe_join, ratio
 
 METRICS = ["annualized_return", "annualized_stddev", "max_drawdown", "sharpe"]
 MONTHS_PER_YEAR = 12
@@ -79,7 +79,7 @@ def performance_metrics(
     if keys:
         # Series with no valid return at all still get a row (n = 0).
         every = df.select(*keys).distinct()
-        out = every.join(out, keys, "left").withColumn("__n", F.coalesce(F.col("__n"), F.lit(0)).cast("long"))
+        out = null_safe_join(every, out, keys, "left").withColumn("__n", F.coalesce(F.col("__n"), F.lit(0)).cast("long"))
     counted = [F.col("__n").alias(count_col)] if count_col else []
     return out.select(*keys, *counted, *METRICS)
 

@@ -157,8 +157,7 @@ def profit_summary(portfolios: DataFrame, keys: list[str] | None = None) -> Data
     keys = keys or []
     r = F.col("profit_rel")
     return (
-        portfolios.filter(r.isNotNull())
-        .groupBy(*keys, "strat")
+        portfolios.groupBy(*keys, "strat")
         .agg(
             F.min(r).alias("min"),
             F.percentile(r, 0.25).alias("q1"),

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from straddlekit.functions.nulls import ratio
+from straddlekit.functions.nulls import null_safe_join, ratio
 from straddlekit.functions.stats import stars, t_two_sided_p
 
 # The factors, in model order: excess index return, index volatility,
@@ -106,7 +106,7 @@ def factor_regressions(obs: DataFrame, keys: list[str] | None = None) -> DataFra
         }
     ).withColumn("f_p", F.col("p_slope"))
 
-    resid = obs.join(fits.select(*keys, "slope", "intercept"), keys, "inner").select(
+    resid = null_safe_join(obs, fits.select(*keys, "slope", "intercept"), keys, "inner").select(
         *keys, (F.col("y") - (F.col("intercept") + F.col("slope") * F.col("x"))).alias("__e")
     ).filter(F.col("__e").isNotNull())
     e = F.col("__e")
@@ -118,7 +118,7 @@ def factor_regressions(obs: DataFrame, keys: list[str] | None = None) -> DataFra
         F.max(e).alias("resid_max"),
     )
     extra = [k for k in keys if k != "factor"]
-    return fits.join(quart, keys, "left").select(*extra, *REGRESSION_COLUMNS)
+    return null_safe_join(fits, quart, keys, "left").select(*extra, *REGRESSION_COLUMNS)
 
 
 def regression_table(fits: DataFrame, keys: list[str] | None = None) -> DataFrame:

@@ -106,7 +106,8 @@ def start_first_quotes(
     def apply(batch: DataFrame, batch_id: int) -> None:
         fresh = first_quotes(clean_quotes(batch)).withColumn("bucket", _bucket("optionid", buckets))
         if _exists(spark, table):
-            cur = spark.read.parquet(table).select(
+            # A declared schema also reads the empty folder that a stopped first write leaves.
+            cur = spark.read.schema("optionid bigint, date date, V1 bigint").parquet(table).select(
                 F.col("optionid").alias("__o"), F.col("date").alias("__d"), F.col("V1").alias("__v")
             )
             earlier = (F.col("__o").isNull()) | (F.col("date") < F.col("__d")) | (
@@ -191,4 +192,4 @@ def read_weekly_output(spark: SparkSession, table: str) -> DataFrame:
     """The weekly table kept by :func:`start_weekly_stock` (empty before its first row)."""
     if not _exists(spark, table):
         return spark.createDataFrame([], WEEKLY_SCHEMA)
-    return spark.read.parquet(table).select(*equity.WEEKLY_COLUMNS)
+    return spark.read.schema(WEEKLY_SCHEMA).parquet(table).select(*equity.WEEKLY_COLUMNS)

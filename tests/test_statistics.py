@@ -60,3 +60,10 @@ def test_f_test_p_values_and_stars(spark):
     out = df.select(t_two_sided_p(F.sqrt("f"), F.col("df")).alias("p")).withColumn("s", stars(F.col("p"))).collect()
     assert [round(r.p, 6) for r in out] == [0.364122, 0.069551, 0.637844, 0.149863]
     assert [r.s for r in out] == ["", "*", "", ""]
+
+
+def test_a_series_without_a_name_keeps_its_metrics_and_residuals(spark):
+    rows = [(None, dt.date(2020, m, 15), 0.01 * m, None, 0.5 * m * m) for m in range(1, 7)]
+    df = spark.createDataFrame(rows, "series string, date date, r double, rf double, x double")
+    m = performance.performance_metrics(df.select("series", "date", "r", "rf"), ["series"], count_col="n").collect()
+    assert len(m) == 1 and m[0]["n"] == 6 and m[0]["annualized_return"] > 0

@@ -70,3 +70,18 @@ def test_weekly_stream_corrects_windows_for_late_rows(spark, tmp_out):
     want = equity.weekly_first(equity.historical_volatility(equity.prepared_equity(df), width=5))
     assert want.count() > 5
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_first_quote_stream_starts_over_an_empty_table_folder(spark, tmp_out):
+    source, table = (os.path.join(tmp_out, x) for x in ("landing", "table"))
+    os.makedirs(table)  # what a stopped first write leaves
+    df = spark.createDataFrame(quote_rows(), QUOTE_SCHEMA)
+    land(df, source, 0)
+    state, checkpoint = (os.path.join(tmp_out, x) for x in ("state", "checkpoint"))
+    jobs.start_first_quotes(spark, os.path.join(source, "*"), table, state, checkpoint, buckets=2).awaitTermination()
+    want = quotes.first_quotes(quotes.clean_quotes(df)).count()
+    assert spark.read.parquet(table).count() == want > 0
+
+
+def test_an_empty_weekly_table_reads_as_no_rows(spark, tmp_out):
+    assert jobs.read_weekly_output(spark, tmp_out).count() == 0
