@@ -7,11 +7,12 @@ piece goes through the tokenizers library once a worker, and the rest is lookups
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import batched, chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,10 @@ from tokenizers import Tokenizer
 PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ \t-\ra-z0-9]+")
 MOST_KNOWN = 300_000
 SLICE_BYTES = 4 << 20
+# The library's result for a piece takes far more memory than the ids taken from it.
+BATCH = 2_000
+# Spark runs a task for each core, so threads of the library would only get in their way.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 
 class Recent:
@@ -56,8 +61,9 @@ class WordEncoder:
         # Special tokens are matched before lowering, and accents may combine differently after it.
         split = [PIECES.findall(w.lower()) if w.isascii() and "<|" not in w else [w] for w in words]
         new = self.pieces.missing(chain.from_iterable(split))
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.pieces.new[piece] = array("I", found.ids).tobytes()
+        for some in batched(new, BATCH):
+            for piece, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.pieces.new[piece] = array("I", found.ids).tobytes()
         ids = iter(self.pieces.get(chain.from_iterable(split)))
         return [next(ids) if len(parts) == 1 else b"".join(islice(ids, len(parts))) for parts in split]
 
