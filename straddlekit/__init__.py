@@ -20,4 +20,4 @@ cluster.  Sub-packages:
 * ``streaming`` -- incremental versions of the quote and stock jobs
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -1,37 +1,29 @@
 """Rolling sample standard deviation over the last ``width`` rows of a series.
 
-A window ``partitionBy(keys).rowsBetween(-(width - 1), 0)`` puts a whole series
-in one task and re-aggregates every frame, which is slow for long windows and
-fatal when one key (for example a missing ticker shared by many securities)
-holds a large share of all rows.  :func:`rolling_stddev` instead computes the
-statistic from prefix sums, with every step distributed:
-
-1. aggregate each *chunk* (rows of a series sharing the first ordering column,
-   e.g. one trading day) to a count and the sums of ``x`` and ``x**2``;
-2. turn the chunk totals into running offsets with a window per series; the
-   chunk table has one row per series and day, so it stays small even for a
-   hot series;
-3. number the rows and extend the prefix sums inside each chunk;
-4. fetch the prefix sums ``width`` rows back with an equi-join on
-   ``(keys, index)``, which hash-partitions on the index and so spreads a hot
-   series over the whole cluster.
-
-The window sums are differences of prefix sums.  That loses precision when a
-series' mean is large against its spread, so this operator is meant for
-returns (mean near zero); the variance is clamped at zero.
-:func:`rolling_stddev_frame` is the plain window form, kept to test against.
+A window over a whole series puts the series in one task, which is fatal when
+one key (for example a missing ticker shared by many securities) holds a large
+share of all rows.  :func:`rolling_stddev` cuts each series into blocks:
+
+1. count the rows of each *chunk* (rows of a series sharing the first ordering
+   column, e.g. one trading day) and sum the counts up to a starting number per
+   chunk; this table has one row per series and day, even for a hot series;
+2. number the rows within their chunks, and from that number tell their block;
+3. copy the last ``width - 1`` rows of each block into the next one, and run the
+   plain sliding frame per block.
+
+Every value comes from its own ``width`` rows alone, so large values elsewhere
+in the series cost it no digits.  :func:`rolling_stddev_frame` is the plain
+window form, kept to test against.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _null_safe_equal(left: list[Column], right: list[Column]) -> Column:
-    return reduce(lambda a, b: a & b, [l.eqNullSafe(r) for l, r in zip(left, right)])
+BLOCK_ROWS = 4096
 
 
 def rolling_stddev(
@@ -41,6 +33,7 @@ def rolling_stddev(
     value: str,
     width: int,
     out: str,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Add ``out``: sample stddev of the last ``width`` values of ``value``.
 
@@ -49,59 +42,34 @@ def rolling_stddev(
     unless all ``width`` values in the frame are present.  ``order`` must
     order rows uniquely within a series; its first column forms the chunks.
     """
-    chunk, sub = order[0], order[1:]
-    v = F.col(value).cast("double")
-    base = df.withColumn("__v", v)
-
-    sums = base.groupBy(*keys, chunk).agg(
-        F.count(F.lit(1)).alias("__rows"),
-        F.count("__v").alias("__cnt"),
-        F.sum("__v").alias("__s1"),
-        F.sum(F.col("__v") * F.col("__v")).alias("__s2"),
+    rows = max(block_rows, width)
+    chunk = [*keys, order[0]]
+    before = Window.partitionBy(*keys).orderBy(order[0]).rowsBetween(Window.unboundedPreceding, -1)
+    names = [f"__chunk{i}" for i in range(len(chunk))]
+    starts = (
+        df.groupBy(*chunk)
+        .agg(F.count(F.lit(1)).alias("__rows"))
+        .select(
+            *[F.col(c).alias(n) for c, n in zip(chunk, names)],
+            F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__start"),
+        )
     )
-    before = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-    ck = [f"__ck{i}" for i in range(len(keys))]
-    offsets = sums.select(
-        *[F.col(k).alias(c) for k, c in zip(keys, ck)],
-        F.col(chunk).alias("__chunk"),
-        F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__off"),
-        F.coalesce(F.sum("__cnt").over(before), F.lit(0)).alias("__pc"),
-        F.coalesce(F.sum("__s1").over(before), F.lit(0.0)).alias("__p1"),
-        F.coalesce(F.sum("__s2").over(before), F.lit(0.0)).alias("__p2"),
+    same_chunk = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(n)) for c, n in zip(chunk, names)])
+    within = Window.partitionBy(*chunk).orderBy(*order)
+    numbered = df.join(starts, same_chunk).select(
+        *df.columns, (F.col("__start") + F.row_number().over(within) - 1).alias("__at")
     )
-    cond = _null_safe_equal([F.col(k) for k in keys], [F.col(c) for c in ck]) if keys else F.lit(True)
-    withoff = base.join(offsets, cond & (F.col(chunk) == F.col("__chunk")), "inner").drop(*ck, "__chunk")
 
-    inner_order = [F.col(c) for c in sub] if sub else [F.col(chunk)]
-    within = Window.partitionBy(*keys, chunk).orderBy(*inner_order)
-    running = within.rowsBetween(Window.unboundedPreceding, 0)
-    numbered = withoff.select(
-        *df.columns,
-        "__v",
-        (F.col("__off") + F.row_number().over(within)).alias("__idx"),
-        (F.col("__pc") + F.count("__v").over(running)).alias("__c"),
-        (F.col("__p1") + F.coalesce(F.sum("__v").over(running), F.lit(0.0))).alias("__q1"),
-        (F.col("__p2") + F.coalesce(F.sum(F.col("__v") * F.col("__v")).over(running), F.lit(0.0))).alias("__q2"),
-    )
-
-    lk = [f"__lk{i}" for i in range(len(keys))]
-    lagged = numbered.select(
-        *[F.col(k).alias(c) for k, c in zip(keys, lk)],
-        (F.col("__idx") + width).alias("__lidx"),
-        F.col("__c").alias("__lc"),
-        F.col("__q1").alias("__l1"),
-        F.col("__q2").alias("__l2"),
+    own = F.floor(F.col("__at") / rows)
+    blocks = F.when(F.col("__at") % rows > rows - width, F.array(own, own + 1)).otherwise(F.array(own))
+    frame = Window.partitionBy(*keys, "__block").orderBy("__at").rowsBetween(1 - width, 0)
+    v = F.col(value).cast("double")
+    return (
+        numbered.withColumn("__block", F.explode(blocks))
+        .withColumn("__sd", F.when(F.count(v).over(frame) == width, F.stddev_samp(v).over(frame)))
+        .where(own == F.col("__block"))
+        .select(*df.columns, F.col("__sd").alias(out))
     )
-    lcond = _null_safe_equal([F.col(k) for k in keys], [F.col(c) for c in lk]) if keys else F.lit(True)
-    joined = numbered.join(lagged, lcond & (F.col("__idx") == F.col("__lidx")), "left")
-
-    n = F.col("__c") - F.coalesce(F.col("__lc"), F.lit(0))
-    s1 = F.col("__q1") - F.coalesce(F.col("__l1"), F.lit(0.0))
-    s2 = F.col("__q2") - F.coalesce(F.col("__l2"), F.lit(0.0))
-    var = (s2 - s1 * s1 / float(width)) / float(width - 1)
-    full = (F.col("__idx") >= width) & (n == width)
-    sd = F.when(full, F.sqrt(F.greatest(var, F.lit(0.0))))
-    return joined.select(*df.columns, sd.alias(out))
 
 
 def rolling_stddev_frame(

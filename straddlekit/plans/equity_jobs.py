@@ -12,9 +12,9 @@ from straddlekit.operators.market import monthly_rf
 from straddlekit.operators.performance import performance_metrics, METRICS
 from straddlekit.operators.quotes import pick_first
 from straddlekit.plans import pipeline
-from straddlekit.session import run_dir
+from straddlekit.session import job_dir
 from straddlekit.sources import read_factor_monthly, read_stock_prices
-from straddlekit.sources.sinks import write_and_read
+from straddlekit.sources.sinks import replace_and_read
 
 from pyspark.sql import Window
 
@@ -129,7 +129,7 @@ def daily_historical_volatility(spark: SparkSession, base: str) -> DataFrame:
 
 def equity_weekly_volatility(spark: SparkSession, base: str) -> DataFrame:
     """The weekly stock table, written and returned."""
-    return write_and_read(spark, pipeline.weekly(spark, base), run_dir(spark, "equity_weekly"))
+    return replace_and_read(spark, pipeline.weekly(spark, base), job_dir(spark, "equity_weekly", base))
 
 
 def ticker_permno_overlaps(spark: SparkSession, base: str) -> DataFrame:

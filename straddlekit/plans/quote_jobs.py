@@ -7,15 +7,13 @@ each job with its statement.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from straddlekit.operators import quotes
 from straddlekit.plans import pipeline
-from straddlekit.session import run_dir
+from straddlekit.session import job_dir
 from straddlekit.sources import CLEAN_QUOTE_SCHEMA, QUOTE_SCHEMA, read_option_quotes
-from straddlekit.sources.sinks import read_csv, reshard, write_and_read, write_csv
+from straddlekit.sources.sinks import read_csv, replace_and_read, replace_version, reshard, write_csv
 
 RESHARD_FILES = 25
 
@@ -89,12 +87,12 @@ def quote_cleaning(spark: SparkSession, base: str) -> DataFrame:
     Reads the raw quotes with the declared 24-column schema and writes the
     cleaned table (a rerun replaces it whole).
     """
-    return write_and_read(spark, pipeline.cleaned(spark, base), run_dir(spark, "clean_quotes"))
+    return replace_and_read(spark, pipeline.cleaned(spark, base), job_dir(spark, "clean_quotes", base))
 
 
 def contract_first_quotes(spark: SparkSession, base: str) -> DataFrame:
     """Each contract's earliest liquid quote, written as the first-quote table."""
-    return write_and_read(spark, pipeline.first(spark, base), run_dir(spark, "first_quotes"))
+    return replace_and_read(spark, pipeline.first(spark, base), job_dir(spark, "first_quotes", base))
 
 
 def quote_row_count(spark: SparkSession, base: str) -> DataFrame:
@@ -113,16 +111,16 @@ def quote_duplicate_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quote_reshard(spark: SparkSession, base: str) -> DataFrame:
-    """Rewrite the raw quotes as 25 similar files in a new folder and read them back."""
-    path = run_dir(spark, "quotes_resharded")
-    reshard(read_option_quotes(spark, base), path, RESHARD_FILES)
+    """Rewrite the raw quotes as 25 similar files and read them back."""
+    raw = read_option_quotes(spark, base)
+    path = replace_version(spark, job_dir(spark, "quotes_resharded", base), lambda to: reshard(raw, to, RESHARD_FILES))
     return spark.read.schema(QUOTE_SCHEMA).parquet(path)
 
 
 def clean_quotes_csv_export(spark: SparkSession, base: str) -> DataFrame:
     """Export the cleaned quotes as CSV with headers and read them back typed."""
-    path = os.path.join(run_dir(spark, "clean_quotes_csv"), "csv")
-    write_csv(pipeline.cleaned(spark, base), path)
+    cleaned = pipeline.cleaned(spark, base)
+    path = replace_version(spark, job_dir(spark, "clean_quotes_csv", base), lambda to: write_csv(cleaned, to))
     return read_csv(spark, path, CLEAN_QUOTE_SCHEMA)
 
 

@@ -9,8 +9,8 @@ from straddlekit.operators import straddles as straddle_ops
 from straddlekit.plans import pipeline
 from straddlekit.plans.equity_jobs import EQUITY_WEEKLY_VOLATILITY_SQL
 from straddlekit.plans.quote_jobs import CONTRACT_FIRST_QUOTES_SQL
-from straddlekit.session import run_dir
-from straddlekit.sources.sinks import write_and_read, write_table
+from straddlekit.session import job_dir
+from straddlekit.sources.sinks import replace_and_read
 
 PRICED_CONTRACTS_SQL = f"""
 WITH q AS ({CONTRACT_FIRST_QUOTES_SQL}),
@@ -255,9 +255,8 @@ def option_legs(spark: SparkSession, base: str) -> DataFrame:
 
 def straddles(spark: SparkSession, base: str) -> DataFrame:
     """Monthly straddles; the legs table and the straddle table are both written."""
-    out = run_dir(spark, "straddles")
-    legs = write_and_read(spark, pipeline.legs(spark, base), f"{out}/legs")
-    return write_and_read(spark, straddle_ops.straddles(legs), f"{out}/straddles")
+    legs = replace_and_read(spark, pipeline.legs(spark, base), job_dir(spark, "legs", base))
+    return replace_and_read(spark, straddle_ops.straddles(legs), job_dir(spark, "straddles", base))
 
 
 def monthly_portfolios(spark: SparkSession, base: str) -> DataFrame:
@@ -273,8 +272,8 @@ def portfolio_members(spark: SparkSession, base: str) -> DataFrame:
 
 def long_short_strategy(spark: SparkSession, base: str) -> DataFrame:
     """The monthly long-short strategy; its date, value and return are written."""
-    s = write_and_read(spark, pipeline.strategy(spark, base), run_dir(spark, "strategy_full"))
-    write_table(s.select("date", "value", "return"), run_dir(spark, "strategy"))
+    s = replace_and_read(spark, pipeline.strategy(spark, base), job_dir(spark, "strategy_full", base))
+    replace_and_read(spark, s.select("date", "value", "return"), job_dir(spark, "strategy", base))
     return s
 
 

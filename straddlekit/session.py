@@ -1,16 +1,14 @@
 """Session helpers: where jobs may write their intermediate tables.
 
 Jobs that write stages or cut lineage put their files below the shared folder
-the cluster names in ``spark.checkpoint.dir``.  When that setting is missing
-and Spark runs in local mode (tests, a laptop), a private folder is created and
-registered; on a cluster the setting is required, because a machine-local
-folder would vanish with its executor.
+the cluster names in ``spark.checkpoint.dir``.  When that setting is missing,
+they go below ``spark.sql.warehouse.dir``, which all executors share as well.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,28 +30,21 @@ RECOMMENDED_CONF = {
 }
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def work_dir(spark: SparkSession) -> str:
     """Root folder for written intermediate tables and lineage checkpoints."""
-    root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
+    root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
     if not root:
-        if not _is_local(spark):
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a shared folder (HDFS, S3, ...) "
-                "so written stages survive the loss of an executor"
-            )
-        root = tempfile.mkdtemp(prefix="straddlekit-")
-        spark.conf.set(CHECKPOINT_KEY, root)
+        root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "straddlekit-work")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root
 
 
+def job_dir(spark: SparkSession, name: str, base: str) -> str:
+    """The lasting folder below :func:`work_dir` of one job over one input folder."""
+    return os.path.join(work_dir(spark), f"{name}-{hashlib.sha256(base.rstrip('/').encode()).hexdigest()[:12]}")
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below :func:`work_dir` for one run of one job."""
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")

@@ -8,8 +8,10 @@ rewritten next time) or a complete table -- never a partial or doubled one.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # CSV options that make text round-trip exactly: quotes are doubled inside
@@ -34,13 +36,56 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a table whose writing job committed."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and without relative parts."""
     p, fs = _hadoop_path(spark, path)
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")
+    return fs.makeQualified(p).toString()
+
+
+def is_complete(spark: SparkSession, path: str, mark: str = "_SUCCESS") -> bool:
+    """True when ``path`` holds a table whose writing job committed."""
+    marker, fs = _hadoop_path(spark, f"{path}/{mark}")
     return bool(fs.exists(marker))
 
 
+def add_mark(spark: SparkSession, path: str, mark: str) -> None:
+    """Put an empty file into a written table; its name starts with ``_``, so readers skip it."""
+    marker, fs = _hadoop_path(spark, f"{path}/{mark}")
+    fs.createNewFile(marker)
+
+
+def files_below(spark: SparkSession, path: str) -> list[str]:
+    """Name, size and time of change of every file below ``path``."""
+    p, fs = _hadoop_path(spark, path)
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        file = files.next()
+        found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return sorted(found)
+
+
+def current_version(spark: SparkSession, place: str) -> str | None:
+    """The folder with the latest complete table that :func:`replace_version` wrote to ``place``."""
+    written = {}
+    for version in (f"{place}/a", f"{place}/b"):
+        marker, fs = _hadoop_path(spark, f"{version}/_SUCCESS")
+        if fs.exists(marker):
+            written[version] = fs.getFileStatus(marker).getModificationTime()
+    return max(written, key=written.get, default=None)
+
+
+def replace_version(spark: SparkSession, place: str, write: Callable[[str], None]) -> str:
+    """Have ``write`` fill the folder that is not current, which makes it the current one.
+
+    A place keeps two versions.  A stopped write leaves the current table as it
+    was, and a table handed out stays readable while the next one is written.
+    One run at a time may write to a place.
+    """
+    version = f"{place}/b" if current_version(spark, place) == f"{place}/a" else f"{place}/a"
+    write(version)
+    return version
+
+
 def data_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     """Data files (name, bytes) directly below ``path``, markers excluded."""
     p, fs = _hadoop_path(spark, path)
@@ -60,15 +105,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     w.parquet(path)
 
 
-def write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and return the written table.
+def replace_and_read(spark: SparkSession, df: DataFrame, place: str) -> DataFrame:
+    """Write ``df`` as the current version of ``place`` and return the written table.
 
     Reading back the written files cuts the lineage: later stages, and any
     recomputation after a lost executor, start from the table instead of the
     raw inputs.
     """
-    write_table(df, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(replace_version(spark, place, lambda version: write_table(df, version)))
 
 
 def reshard(df: DataFrame, path: str, files: int = 25) -> None:
@@ -88,22 +132,10 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-# Spark's reader turns any empty field into NULL when ``nullValue`` is empty,
-# quoted or not.  Quoted empty fields are read as this marker instead and
-# mapped back to empty text, so NULL and '' stay apart.
-_EMPTY_MARK = "\u0001"
-
-
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV folder written by :func:`write_csv` with a declared schema."""
-    opts = dict(CSV_OPTIONS)
-    opts.update({"mode": "FAILFAST", "multiLine": "true", "emptyValue": _EMPTY_MARK})
-    df = spark.read.schema(schema).options(**opts).csv(path)
-    return df.select(
-        *[
-            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
-            if isinstance(f.dataType, T.StringType)
-            else F.col(f.name)
-            for f in schema.fields
-        ]
-    )
+    # The reader gives unquoted empty fields the text ``nullValue``, then turns
+    # every field with that text into NULL.  A text that no field holds keeps
+    # quoted empty fields apart.
+    options = CSV_OPTIONS | {"mode": "FAILFAST", "multiLine": "true", "nullValue": uuid.uuid4().hex, "emptyValue": ""}
+    return spark.read.schema(schema).options(**options).csv(path)

@@ -56,3 +56,23 @@ def test_keyless_series(spark):
     out = rolling_stddev(df, [], ["d"], "v", 3, "sd").orderBy("d")
     assert [r.sd is None for r in out.collect()] == [True, True, False, False]
     assert out.filter(F.col("sd").isNotNull()).count() == 2
+
+
+def test_constant_series_is_exactly_zero(spark):
+    rows = rolling_stddev(series(spark, [0.0001] * 60), ["k"], ["d", "p"], "v", 5, "sd", block_rows=8).collect()
+    assert sorted(str(r.sd) for r in rows) == ["0.0"] * 56 + ["None"] * 4
+
+
+@pytest.mark.parametrize("block_rows", [1, 6, 7, 1000])
+def test_a_large_early_return_leaves_later_values_exact(spark, block_rows):
+    df = series(spark, [20.0] + [((i * 37) % 11 - 5) / 1e4 for i in range(80)])
+    out = rolling_stddev(df, ["k"], ["d", "p"], "v", 6, "sd", block_rows=block_rows)
+    both = rolling_stddev_frame(out, ["k"], ["d", "p"], "v", 6, "want").collect()
+    assert len(both) == 81
+    assert all(r.sd == pytest.approx(r.want, abs=1e-12) if r.want is not None else r.sd is None for r in both)
+
+
+def test_a_hot_series_is_spread_over_tasks(spark):
+    out = rolling_stddev(series(spark, [0.1] * 400, key=None), ["k"], ["d", "p"], "v", 3, "sd", block_rows=20)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(k#" in plan and "__block" in plan.split("hashpartitioning(k#", 1)[1]

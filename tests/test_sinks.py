@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 
+from straddlekit.sources import sinks
 from straddlekit.sources.sinks import data_files, is_complete, read_csv, reshard, write_csv
 from straddlekit.sources.tables import CLEAN_QUOTE_SCHEMA
 
@@ -40,3 +41,17 @@ def test_reshard_writes_exactly_the_requested_files(spark, tmp_out):
     assert is_complete(spark, path)
     back = spark.read.parquet(path)
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+
+
+def test_a_replaced_table_keeps_one_older_version(spark, tmp_out):
+    place = os.path.join(tmp_out, "numbers")
+    tables = [sinks.replace_and_read(spark, spark.range(n), place) for n in (1, 2, 3)]
+    assert sorted(os.listdir(place)) == ["a", "b"]
+    assert spark.read.parquet(sinks.current_version(spark, place)).count() == 3
+    assert tables[1].count() == 2  # handed out before the last run
+
+
+def test_csv_keeps_control_characters_apart_from_empty_text(spark, tmp_out):
+    df = spark.createDataFrame([(1, "\u0001"), (2, ""), (3, None)], "n int, t string")
+    sinks.write_csv(df, tmp_out + "/csv")
+    assert sorted(sinks.read_csv(spark, tmp_out + "/csv", df.schema).collect()) == sorted(df.collect())

@@ -88,9 +88,11 @@ def test_payoff_is_never_negative_and_keeps_null_flags_out(spark):
     q = first_quote(spark, [
         contract(1, "C", 110000, 1.0, 1.1, 0.2),
         contract(2, "P", 92000, 1.0, 1.1, 0.2),
+        contract(3, None, 100000, 1.0, 1.1, 0.2),
     ])
     legs = straddles.option_legs(q, weekly(spark)).collect()
-    assert all(r.payoff >= 0 for r in legs)
+    assert legs and all(r.payoff >= 0 for r in legs)
+    assert {r.cp_flag for r in legs} <= {"C", "P"}
 
 
 def test_band_coverage_counts_underlyings_with_and_without_a_leg(spark):
