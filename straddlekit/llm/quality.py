@@ -126,6 +126,8 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(1 / (1 + np.exp(-np.clip(scores, -500, 500))))], [*batch.schema.names, "score"]
             )
+        # Spark keeps the worker, idle, while later stages need the memory.
+        pa.default_memory_pool().release_unused()
 
     docs = docs.drop("score")
     return docs.mapInArrow(compute, StructType([*docs.schema.fields, StructField("score", DoubleType())]))
