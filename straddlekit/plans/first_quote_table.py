@@ -1,62 +1,88 @@
-"""A maintained first-quote table that new quote batches are merged into.
+"""A maintained table of first quotes that new quote batches are merged into.
 
-The table holds one row per contract (``optionid``), partitioned into hash
-buckets of the contract id.  Merging a batch cleans it, takes each contract's
-earliest quote in the batch, and rewrites only the buckets the batch touches:
-those buckets are recomputed from their current rows plus the batch's rows
-and replaced with a dynamic partition overwrite.  Other buckets are not read.
+The table is partitioned by the month a contract expires in, and holds each
+contract's earliest liquid quote for that month.  A liquid quote is at most 40
+days from expiry, so a day's batch touches two or three months; the others are
+neither read nor written.
+
+Each month has two folders, of which the one with the highest version mark is
+current.  A merge fills the other one and marks it last.  A stop at any point
+therefore leaves every month readable, and because an earliest quote stays the
+same however often it is merged, the batch can simply be merged again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from straddlekit.operators.quotes import CLEAN_QUOTE_COLUMNS, clean_quotes, first_quotes, pick_first
+from straddlekit.operators.quotes import CLEAN_QUOTE_COLUMNS, clean_quotes, pick_first
 from straddlekit.session import cut_lineage
+from straddlekit.sources.sinks import add_mark, matching_paths
+from straddlekit.sources.tables import CLEAN_QUOTE_SCHEMA
+
+VERSION = "_version-"
+
+
+def _expiry_month() -> Column:
+    return F.date_format("exdate", "yyyy-MM")
+
 
-BUCKETS = 64
+def _month_folder(path: str, month: str, version: int) -> str:
+    return f"{path}/month={month}/slot={version % 2}"
 
 
-def bucket_of(optionid, buckets: int = BUCKETS):
-    """Hash bucket of a contract id: the table's partition column."""
-    return F.pmod(F.xxhash64(optionid), F.lit(buckets)).cast("int")
+def _versions(spark: SparkSession, path: str) -> dict[str, int]:
+    """The current version of each month."""
+    found: dict[str, int] = {}
+    for mark in matching_paths(spark, f"{path}/month=*/slot=*/{VERSION}*"):
+        month, _, name = mark.split("/")[-3:]
+        month = month.removeprefix("month=")
+        found[month] = max(found.get(month, 0), int(name.removeprefix(VERSION)))
+    return found
 
 
-def build_first_quote_table(quotes: DataFrame, path: str, buckets: int = BUCKETS) -> None:
-    """Write the first-quote table of raw ``quotes`` to ``path``."""
-    first = first_quotes(clean_quotes(quotes)).withColumn("bucket", bucket_of(F.col("optionid"), buckets))
-    first.write.mode("overwrite").partitionBy("bucket").parquet(path)
+def _read_months(spark: SparkSession, path: str, versions: dict[str, int]) -> DataFrame:
+    if not versions:
+        return spark.createDataFrame([], CLEAN_QUOTE_SCHEMA)
+    return spark.read.schema(CLEAN_QUOTE_SCHEMA).parquet(*[_month_folder(path, m, v) for m, v in versions.items()])
 
 
 def read_first_quote_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*CLEAN_QUOTE_COLUMNS)
+    """Each contract's earliest liquid quote; no rows before the first merge.
+
+    A contract whose quotes name several expiry months has a row in each, of
+    which the earliest counts.
+    """
+    return pick_first(_read_months(spark, path, _versions(spark, path)), ["optionid"], ["date", "V1"], CLEAN_QUOTE_COLUMNS)
 
 
-def merge_quotes(spark: SparkSession, path: str, batch: DataFrame, buckets: int = BUCKETS) -> None:
-    """Merge raw quotes ``batch`` into the first-quote table at ``path``, in place.
+def merge_quotes(spark: SparkSession, path: str, batch: DataFrame) -> None:
+    """Merge raw quotes ``batch`` into the first-quote table at ``path``, creating it if need be.
 
     A contract absent from the table is inserted; a table row is replaced
     when the batch holds an earlier eligible quote (by date, then ``V1``);
-    otherwise it stays.
+    otherwise it stays.  One merge at a time may run on a table.
     """
-    incoming = first_quotes(clean_quotes(batch)).withColumn("bucket", bucket_of(F.col("optionid"), buckets))
-    incoming = cut_lineage(spark, incoming)
-    # The touched buckets are at most ``buckets`` small integers.
-    touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    current = spark.read.parquet(path).filter(F.col("bucket").isin(touched))
-    merged = pick_first(
-        current.unionByName(incoming.select(*current.columns)),
-        ["optionid"], ["date", "V1"], [*CLEAN_QUOTE_COLUMNS, "bucket"],
+    first = lambda df: pick_first(
+        df.withColumn("month", _expiry_month()), ["optionid", "month"], ["date", "V1"], [*CLEAN_QUOTE_COLUMNS, "month"]
     )
-    # Materialize before overwriting: the result must not be read lazily from
-    # the partitions it replaces.
-    merged = cut_lineage(spark, merged)
+    incoming = cut_lineage(spark, first(clean_quotes(batch)))
+    # One short text for each expiry month in the batch.
+    months = [row["month"] for row in incoming.select("month").distinct().collect()]
+    if not months:
+        return
+    versions = _versions(spark, path)
+    current = _read_months(spark, path, {m: versions[m] for m in months if m in versions})
+    following = {m: versions.get(m, 0) + 1 for m in months}
+    slot = F.col("month").isin([m for m, version in following.items() if version % 2]).cast("int")
     (
-        merged.write.mode("overwrite")
+        first(current.unionByName(incoming.drop("month")))
+        .withColumn("slot", slot)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
+        .partitionBy("month", "slot")
         .parquet(path)
     )
+    for month, version in following.items():
+        add_mark(spark, _month_folder(path, month, version), f"{VERSION}{version}")

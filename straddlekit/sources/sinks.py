@@ -64,6 +64,12 @@ def files_below(spark: SparkSession, path: str) -> list[str]:
     return sorted(found)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders whose path matches ``pattern``."""
+    p, fs = _hadoop_path(spark, pattern)
+    return [found.getPath().toString() for found in fs.globStatus(p) or []]
+
+
 def current_version(spark: SparkSession, place: str) -> str | None:
     """The folder with the latest complete table that :func:`replace_version` wrote to ``place``."""
     written = {}

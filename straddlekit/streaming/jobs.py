@@ -7,18 +7,15 @@ batch job over all files that landed.
 
 * :func:`start_quote_cleaning` -- cleaning judges rows one by one, so it is a
   plain append to a file sink (exactly once through the sink's commit log).
-* :func:`start_first_quotes` -- each micro-batch appends the contracts' new
-  earliest candidates to a candidate log, partitioned by contract bucket and
-  batch id (a replayed batch rewrites exactly its own partitions), then
-  recomputes the touched buckets of the output table from the log.  A quote
-  enters the log only when it is earlier than the table's current row, so
-  the log grows with the number of contracts and corrections, not quotes.
+* :func:`start_first_quotes` -- each micro-batch is merged into the first-quote
+  table (:mod:`straddlekit.plans.first_quote_table`), which reads and writes the
+  expiry months of the batch only.  Merging a replayed batch changes nothing.
 * :func:`start_weekly_stock` -- daily rows are logged by ticker bucket and
   batch; the weekly table's touched ticker buckets are recomputed from the
   log, so a late row corrects every 250-row window and weekly first row after
   it.
 
-Because the output buckets are always recomputed from the log, a micro-batch
+The weekly table's buckets are always recomputed from the log, so a micro-batch
 that failed half-way through its output is repaired by its replay.
 """
 
@@ -31,8 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from straddlekit.operators import equity
-from straddlekit.operators.quotes import CLEAN_QUOTE_COLUMNS, clean_quotes, first_quotes, pick_first
-from straddlekit.sources.tables import CLEAN_QUOTE_SCHEMA, QUOTE_SCHEMA, STOCK_SCHEMA
+from straddlekit.operators.quotes import clean_quotes
+from straddlekit.plans.first_quote_table import merge_quotes
+from straddlekit.sources.tables import QUOTE_SCHEMA, STOCK_SCHEMA
 
 BUCKETS = 64
 
@@ -94,37 +92,14 @@ def start_first_quotes(
     spark: SparkSession,
     source: str,
     table: str,
-    state: str,
     checkpoint: str,
-    buckets: int = BUCKETS,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Keep ``table`` holding each contract's earliest liquid quote as files land."""
-    log_path = os.path.join(state, "candidates")
+    """Keep the first-quote table at ``table`` up to date as quote files land."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_quotes(clean_quotes(batch)).withColumn("bucket", _bucket("optionid", buckets))
-        if _exists(spark, table):
-            # A declared schema also reads the empty folder that a stopped first write leaves.
-            cur = spark.read.schema("optionid bigint, date date, V1 bigint").parquet(table).select(
-                F.col("optionid").alias("__o"), F.col("date").alias("__d"), F.col("V1").alias("__v")
-            )
-            earlier = (F.col("__o").isNull()) | (F.col("date") < F.col("__d")) | (
-                (F.col("date") == F.col("__d")) & (F.col("V1") < F.col("__v"))
-            )
-            fresh = fresh.join(cur, F.col("optionid") == F.col("__o"), "left").filter(earlier).select(*fresh.columns)
-        fresh = fresh.withColumn("batch", F.lit(batch_id).cast("long")).cache()
-        try:
-            if fresh.isEmpty():
-                return
-            _overwrite_log(fresh, log_path)
-            touched = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
-            log = spark.read.parquet(log_path).filter(F.col("bucket").isin(touched))
-            current = pick_first(log, ["optionid"], ["date", "V1"], [*CLEAN_QUOTE_COLUMNS, "bucket"])
-            _overwrite_buckets(current, table)
-        finally:
-            fresh.unpersist()
+        merge_quotes(batch.sparkSession, table, batch)
 
     writer = _source(spark, source, QUOTE_SCHEMA, max_files_per_trigger).writeStream.foreachBatch(apply)
     return _start(writer, checkpoint, available_now, None)
@@ -139,13 +114,6 @@ def _overwrite_log(df: DataFrame, path: str) -> None:
     )
 
 
-def read_first_quote_output(spark: SparkSession, table: str) -> DataFrame:
-    """The first-quote table kept by :func:`start_first_quotes` (empty before its first row)."""
-    if not _exists(spark, table):
-        return spark.createDataFrame([], CLEAN_QUOTE_SCHEMA)
-    return spark.read.parquet(table).select(*CLEAN_QUOTE_COLUMNS)
-
-
 def start_weekly_stock(
     spark: SparkSession,
     source: str,

@@ -4,6 +4,7 @@ import os
 from pyspark.sql import functions as F
 
 from straddlekit.operators import equity, quotes
+from straddlekit.plans.first_quote_table import read_first_quote_table
 from straddlekit.sources.tables import QUOTE_SCHEMA, STOCK_SCHEMA
 from straddlekit.streaming import jobs
 
@@ -37,7 +38,7 @@ def test_quote_streams_equal_the_batch_jobs_after_a_restart(spark, tmp_out):
 
     def run():
         jobs.start_quote_cleaning(spark, src, clean_out, os.path.join(tmp_out, "ck1")).awaitTermination()
-        jobs.start_first_quotes(spark, src, fq_table, os.path.join(tmp_out, "state"), os.path.join(tmp_out, "ck2"), buckets=4).awaitTermination()
+        jobs.start_first_quotes(spark, src, fq_table, os.path.join(tmp_out, "ck2")).awaitTermination()
 
     run()
     land(df.filter(late), landing, 1)
@@ -46,7 +47,7 @@ def test_quote_streams_equal_the_batch_jobs_after_a_restart(spark, tmp_out):
     clean = jobs.read_stream_output(spark, clean_out)
     batch_clean = quotes.clean_quotes(df)
     assert clean.exceptAll(batch_clean).count() == 0 and batch_clean.exceptAll(clean).count() == 0
-    first = jobs.read_first_quote_output(spark, fq_table)
+    first = read_first_quote_table(spark, fq_table)
     batch_first = quotes.first_quotes(batch_clean)
     assert first.exceptAll(batch_first).count() == 0 and batch_first.exceptAll(first).count() == 0
 
@@ -77,10 +78,9 @@ def test_first_quote_stream_starts_over_an_empty_table_folder(spark, tmp_out):
     os.makedirs(table)  # what a stopped first write leaves
     df = spark.createDataFrame(quote_rows(), QUOTE_SCHEMA)
     land(df, source, 0)
-    state, checkpoint = (os.path.join(tmp_out, x) for x in ("state", "checkpoint"))
-    jobs.start_first_quotes(spark, os.path.join(source, "*"), table, state, checkpoint, buckets=2).awaitTermination()
+    jobs.start_first_quotes(spark, os.path.join(source, "*"), table, os.path.join(tmp_out, "checkpoint")).awaitTermination()
     want = quotes.first_quotes(quotes.clean_quotes(df)).count()
-    assert spark.read.parquet(table).count() == want > 0
+    assert read_first_quote_table(spark, table).count() == want > 0
 
 
 def test_an_empty_weekly_table_reads_as_no_rows(spark, tmp_out):
