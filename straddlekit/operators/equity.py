@@ -40,10 +40,12 @@ def typed_equity(stock: DataFrame) -> DataFrame:
     )
 
 
-def prepared_equity(stock: DataFrame) -> DataFrame:
+def prepared_equity(stock: DataFrame, missing_tickers: bool = True) -> DataFrame:
     """Distinct daily rows with ``price`` = |PRC| and a numeric ``return``.
 
-    Exact repeated rows count once; rows missing a price or a return go.
+    Exact repeated rows count once; rows missing a price or a return go.  Rows
+    without a ticker belong to unrelated securities that later steps treat as
+    one series; ``missing_tickers=False`` leaves them out.
     The distinct runs on the five narrow columns needed later, never on the
     long company name.
     """
@@ -54,6 +56,8 @@ def prepared_equity(stock: DataFrame) -> DataFrame:
         F.abs(F.col("PRC")).alias("price"),
         parse_decimal("RET").alias("return"),
     )
+    if not missing_tickers:
+        rows = rows.filter(F.col("ticker").isNotNull())
     return rows.filter(F.col("price").isNotNull() & F.col("return").isNotNull()).distinct()
 
 

@@ -23,7 +23,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from straddlekit.functions.nulls import nan_to_null, null_safe_join, ratio
+from straddlekit.functions.nulls import nan_to_null, ratio
 
 METRICS = ["annualized_return", "annualized_stddev", "max_drawdown", "sharpe"]
 MONTHS_PER_YEAR = 12
@@ -41,17 +41,19 @@ def performance_metrics(
     order: str = "date",
     scale: int = MONTHS_PER_YEAR,
     count_col: str | None = "n",
+    geometric: bool = True,
 ) -> DataFrame:
     """One row per series: ``keys``, the count ``count_col`` and the four metrics.
 
     Rows with a missing ``r`` are skipped; ``n`` counts those left.  A series
-    whose returns are all missing still gets a row with ``n = 0``.
+    whose returns are all missing still gets a row with ``n = 0``.  The Sharpe
+    ratio annualizes the excess return by compounding, or, unless ``geometric``,
+    as ``scale`` times its mean.
     """
     rr = F.col(r)
     running = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    valid = df.filter(rr.isNotNull())
     wealth = F.product(1.0 + rr).over(running)
-    dd = valid.withColumn("__wealth", wealth).withColumn(
+    dd = df.withColumn("__wealth", wealth).withColumn(
         "__dd", 1.0 - F.col("__wealth") / F.greatest(F.lit(1.0), F.max("__wealth").over(running))
     )
     aggs = [
@@ -64,24 +66,23 @@ def performance_metrics(
         has_rf = F.col(rf).isNotNull()
         aggs += [
             F.product(F.when(has_rf, 1.0 + rr - F.col(rf))).alias("__prod_ex"),
-            F.count(F.when(has_rf, F.lit(1))).alias("__n_ex"),
+            F.count(F.when(has_rf, rr)).alias("__n_ex"),
+            F.avg(F.when(has_rf, rr - F.col(rf))).alias("__mean_ex"),
         ]
     g = dd.groupBy(*keys).agg(*aggs)
     ann_sd = nan_to_null(F.col("__sd") * math.sqrt(scale))
-    out = g.select(
+    excess = F.lit(None).cast("double")
+    if rf is not None:
+        excess = _annualize(F.col("__prod_ex"), F.col("__n_ex"), scale) if geometric else F.col("__mean_ex") * scale
+    counted = [F.col("__n").alias(count_col)] if count_col else []
+    return g.select(
         *keys,
-        "__n",
+        *counted,
         _annualize(F.col("__prod"), F.col("__n"), scale).alias("annualized_return"),
         ann_sd.alias("annualized_stddev"),
         "max_drawdown",
-        (ratio(_annualize(F.col("__prod_ex"), F.col("__n_ex"), scale), ann_sd) if rf is not None else F.lit(None).cast("double")).alias("sharpe"),
+        ratio(excess, ann_sd).alias("sharpe"),
     )
-    if keys:
-        # Series with no valid return at all still get a row (n = 0).
-        every = df.select(*keys).distinct()
-        out = null_safe_join(every, out, keys, "left").withColumn("__n", F.coalesce(F.col("__n"), F.lit(0)).cast("long"))
-    counted = [F.col("__n").alias(count_col)] if count_col else []
-    return out.select(*keys, *counted, *METRICS)
 
 
 def metrics_long(wide: DataFrame, keys: list[str]) -> DataFrame:

@@ -117,10 +117,12 @@ def backtest(straddles: DataFrame, n: int = PORTFOLIO_SIZE, high_by: str = HIGH_
     return aggregate_portfolios(portfolio_members(straddles, n, high_by, low_by))
 
 
-def long_short(portfolios: DataFrame, keys: list[str] | None = None, cost_share: float = COST_SHARE) -> DataFrame:
+def long_short(
+    portfolios: DataFrame, keys: list[str] | None = None, cost_share: float = COST_SHARE, capital: float = 0.0
+) -> DataFrame:
     """High-minus-Low relative profit per month, with costs, running value and return.
 
-    ``value`` is the running sum of ``profit`` from zero (NULL from the first
+    ``value`` is ``capital`` plus the running sum of ``profit`` (NULL from the first
     missing profit on); ``return`` is its change against the previous month's
     value, NULL on the first month or when that value is zero.
     """
@@ -141,7 +143,10 @@ def long_short(portfolios: DataFrame, keys: list[str] | None = None, cost_share:
     series = Window.partitionBy(*keys).orderBy("date")
     running = series.rowsBetween(Window.unboundedPreceding, 0)
     valued = monthly.withColumns(
-        {"value": exact_running_sum("profit", running), "value_tc": exact_running_sum("profit_tc", running)}
+        {
+            "value": capital + exact_running_sum("profit", running),
+            "value_tc": capital + exact_running_sum("profit_tc", running),
+        }
     )
     out = valued.withColumns(
         {

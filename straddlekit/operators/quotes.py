@@ -10,6 +10,8 @@ shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,15 +52,16 @@ def liquidity_condition(maturity: tuple[int, int] = MATURITY_WINDOW) -> Column:
     )
 
 
-def clean_quotes(quotes: DataFrame, maturity: tuple[int, int] = MATURITY_WINDOW) -> DataFrame:
+def clean_quotes(quotes: DataFrame, maturity: tuple[int, int] = MATURITY_WINDOW, keep: Sequence[str] = ()) -> DataFrame:
     """Liquid quotes within ``maturity`` days of expiry, with mid, spread, diff.
 
     Keeps rows with 0 <= diff <= 40, a positive bid, a positive spread (so no
     crossed or locked quote) and positive open interest.  Repeated input rows
-    stay repeated; the 24 raw columns are untouched.
+    stay repeated; the 24 raw columns are untouched.  ``keep`` names further
+    columns to carry along, such as the shard a row was read from.
     """
     out = add_days_to_expiry(add_mid_spread(quotes))
-    return out.filter(liquidity_condition(maturity)).select(*CLEAN_QUOTE_COLUMNS)
+    return out.filter(liquidity_condition(maturity)).select(*CLEAN_QUOTE_COLUMNS, *keep)
 
 
 def rejection_reason(maturity: tuple[int, int] = MATURITY_WINDOW) -> Column:

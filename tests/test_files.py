@@ -34,7 +34,7 @@ def test_shards_read_as_one_table_and_first_quote_per_shard(spark, tmp_out):
     clean = quotes.clean_quotes(df.drop("shard"))
     assert clean.count() == 2 and clean.first().issuer == "Issuer, Inc." and clean.first().volume is None
     assert quotes.first_quotes(clean).count() == 1
-    per_shard = quotes.first_quotes(quotes.clean_quotes(df).join(df.select("V1", "shard"), "V1"), shard_col="shard")
+    per_shard = quotes.first_quotes(quotes.clean_quotes(df, keep=["shard"]), shard_col="shard")
     assert per_shard.count() == 2
 
 

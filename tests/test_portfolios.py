@@ -127,3 +127,11 @@ def test_industry_returns_weight_by_premium_and_keep_missing_groups(spark):
     assert out[(3, None)].profit_rel == pytest.approx(-0.5)
     assert out[(3, "bank")].payoff is None and out[(3, "bank")].profit_rel is None
     assert out[(4, "tech")].profit_rel == pytest.approx(0.5)
+
+
+def test_returns_are_relative_to_the_starting_capital(spark):
+    sides = [(2021, m, side, profit, 0.0) for m, high in ((1, 0.5), (2, 1.5)) for side, profit in (("High", high), ("Low", 0.0))]
+    df = spark.createDataFrame(sides, "year int, month int, strat string, profit_rel double, spread double")
+    rows = portfolios.long_short(df, capital=9.5).orderBy("date").collect()
+    assert [r["value"] for r in rows] == [10.0, 11.5]
+    assert rows[1]["return"] == 0.15

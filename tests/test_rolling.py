@@ -5,7 +5,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from straddlekit.operators import equity
 from straddlekit.operators.rolling import rolling_stddev, rolling_stddev_frame
+from straddlekit.sources.tables import STOCK_SCHEMA
 
 
 def series(spark, values, key="A"):
@@ -76,3 +78,10 @@ def test_a_hot_series_is_spread_over_tasks(spark):
     out = rolling_stddev(series(spark, [0.1] * 400, key=None), ["k"], ["d", "p"], "v", 3, "sd", block_rows=20)
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(k#" in plan and "__block" in plan.split("hashpartitioning(k#", 1)[1]
+
+
+def test_rows_without_a_ticker_can_be_left_out(spark):
+    rows = [(1, dt.date(2021, 1, 4), t, "Name", 10.0, "0.01") for t in ("A", None)]
+    stock = spark.createDataFrame(rows, STOCK_SCHEMA)
+    assert equity.prepared_equity(stock).count() == 2
+    assert [r.ticker for r in equity.prepared_equity(stock, missing_tickers=False).collect()] == ["A"]

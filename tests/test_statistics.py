@@ -16,6 +16,9 @@ def test_performance_metrics_exact_case(spark):
     assert m.annualized_stddev == pytest.approx(0.476970, abs=1e-6)
     assert m.max_drawdown == pytest.approx(0.1, abs=1e-12)
     assert m.sharpe == pytest.approx(0.582495, abs=1e-6)
+    # The mean excess return is 0.0275 a month.
+    plain = performance.performance_metrics(df, ["series"], geometric=False).first()
+    assert plain.sharpe == pytest.approx(12 * 0.0275 / m.annualized_stddev, abs=1e-12)
 
 
 def test_negative_wealth_under_fractional_power_is_null(spark):
