@@ -69,3 +69,17 @@ def parse_decimal(text: Column | str) -> Column:
     return F.when(
         t.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), t.try_cast("double")
     )
+
+
+def parse_iso_date(text: Column | str) -> Column:
+    """``YYYY-MM-DD`` for a day that exists; NULL otherwise."""
+    text = F.col(text) if isinstance(text, str) else text
+    return _parse(text, r"^\d{4}-\d{2}-\d{2}$", "yyyy-MM-dd")
+
+
+def parse_integer(text: Column | str) -> Column:
+    """A whole number written as text, also with an exponent (``1e+05``); NULL for anything else."""
+    text = F.col(text) if isinstance(text, str) else text
+    t = F.trim(text)
+    exact = F.when(t.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), t.try_cast("decimal(38,9)"))
+    return F.when(exact == F.floor(exact), exact.try_cast("long"))

@@ -97,7 +97,12 @@ def monthly_factors(
     ``sp500`` and ``zz`` are returns between consecutive sampled months;
     ``vola`` is the daily index volatility on the sampled index day.
     """
-    samples = mid_month_samples(daily_series(index_daily, vol_index, alt_index))
+    return factors_of(daily_series(index_daily, vol_index, alt_index), index_daily, monthly_rf(factors))
+
+
+def factors_of(levels: DataFrame, index_daily: DataFrame, rf: DataFrame) -> DataFrame:
+    """:func:`monthly_factors` from typed ``series, date, level`` rows and a monthly ``date, rf`` table."""
+    samples = mid_month_samples(levels)
     per_series = Window.partitionBy("series").orderBy("date")
     samples = samples.withColumn("__ret", simple_return("level", per_series))
     is_sp, is_vix, is_zz = (F.col("series") == s for s in ("sp500", "vix", "zz"))
@@ -109,7 +114,7 @@ def monthly_factors(
     )
     vola = index_volatility(index_daily).select(F.col("date").alias("__sp_day"), "vola")
     with_vola = wide.join(vola, "__sp_day", "left")
-    months = with_vola.join(monthly_rf(factors), "date", "full")
+    months = with_vola.join(rf, "date", "full")
     return months.select("date", "sp500", "vola", "vix", "zz", "rf")
 
 

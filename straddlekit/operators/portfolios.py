@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from straddlekit.functions.calendar import month_stamp
-from straddlekit.functions.nulls import exact_mean, exact_running_sum, exact_sum, ratio
+from straddlekit.functions.nulls import exact_mean, exact_running_sum, exact_sum, null_safe_join, ratio
 
 # Straddles removed by hand from the study: (ticker, date).  A straddle on that
 # date with a missing ticker is removed too, as the original comparison does.
@@ -124,7 +124,7 @@ def long_short(
 
     ``value`` is ``capital`` plus the running sum of ``profit`` (NULL from the first
     missing profit on); ``return`` is its change against the previous month's
-    value, NULL on the first month or when that value is zero.
+    value, or in the first month against ``capital``, and NULL when that is zero.
     """
     keys = keys or []
     high, low = F.col("strat") == "High", F.col("strat") == "Low"
@@ -148,10 +148,11 @@ def long_short(
             "value_tc": capital + exact_running_sum("profit_tc", running),
         }
     )
+    before = lambda c: F.lag(c, 1, float(capital)).over(series)
     out = valued.withColumns(
         {
-            "return": ratio(F.col("value") - F.lag("value").over(series), F.lag("value").over(series)),
-            "return_tc": ratio(F.col("value_tc") - F.lag("value_tc").over(series), F.lag("value_tc").over(series)),
+            "return": ratio(F.col("value") - before("value"), before("value")),
+            "return_tc": ratio(F.col("value_tc") - before("value_tc"), before("value_tc")),
         }
     )
     return out.select(*keys, *STRATEGY_COLUMNS)
@@ -297,3 +298,36 @@ def industry_straddle_returns(straddles: DataFrame) -> DataFrame:
         ratio(F.col("payoff") - F.col("mid"), "mid").alias("profit_rel"),
         "mean_profit_rel",
     )
+
+
+def daily_values(members: DataFrame, legs: DataFrame, clean: DataFrame) -> DataFrame:
+    """Value of the legs each side holds, on every day that has quotes: ``strat, date, legs, cost, value``.
+
+    A chosen straddle's call and put are held from their quote date to the day
+    before expiry.  ``cost`` sums what the open legs cost at entry; ``value`` sums
+    their latest mid prices, a day's last row by ``V1`` counting.  A contract is
+    quoted for some 40 days at most, so spreading each quote over the days until
+    the next one adds a bounded number of rows.
+    """
+    month = [F.year("date").alias("year"), F.month("date").alias("month")]
+    held = null_safe_join(
+        members.select("strat", "ticker", "year", "month"),
+        legs.select("ticker", *month, "optionid", F.col("exdate").alias("__end"), F.col("mid").alias("__cost")),
+        ["ticker", "year", "month"],
+        "inner",
+    ).select("strat", "optionid", "__end", "__cost")
+    last = clean.join(held.select("optionid").distinct(), "optionid", "left_semi").groupBy("optionid", "date").agg(
+        F.max_by("mid", "V1").alias("__mid")
+    )
+    following = F.lead("date").over(Window.partitionBy("optionid").orderBy("date"))
+    open_legs = (
+        last.withColumn("__next", following)
+        .join(held, "optionid")
+        .where(F.col("date") < F.col("__end"))
+        .withColumn("date", F.explode(F.sequence("date", F.date_sub(F.least("__next", "__end"), 1))))
+    )
+    return (
+        open_legs.join(clean.select("date").distinct(), "date", "left_semi")
+        .groupBy("strat", "date")
+        .agg(F.count(F.lit(1)).alias("legs"), exact_sum("__cost").alias("cost"), exact_sum("__mid").alias("value"))
+    )

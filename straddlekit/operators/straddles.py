@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from straddlekit.functions.calendar import week_bucket
-from straddlekit.functions.nulls import floor_zero, ratio, strict_mean, strict_sum
+from straddlekit.functions.nulls import floor_zero, null_safe_join, ratio, strict_mean, strict_sum
 from straddlekit.operators.quotes import pick_first
 
 # Moneyness band of candidate legs, both ends kept.
@@ -166,3 +166,34 @@ def band_coverage(first: DataFrame, weekly: DataFrame, band: tuple[float, float]
         (1.0 - F.col("with_leg") / F.col("priced")).alias("empty_share"),
         "mean_distance", "max_distance",
     )
+
+
+def payoff_return_gaps(legs: DataFrame, weekly: DataFrame, prepared: DataFrame) -> DataFrame:
+    """How far a leg's price change from entry to expiry departs from the stock's returns.
+
+    ``price_change`` is the ratio of the two weekly prices, ``growth`` the
+    compounded daily returns between their dates, and ``gap`` what the returns
+    leave unexplained: near 0 as a rule, -0.5 after a two-for-one split.
+    ``prepared`` holds the daily rows (see :func:`straddlekit.operators.equity.prepared_equity`).
+    Rows without a ticker are one series.  Returns are compounded per ticker and
+    day first, so a busy series joins one row a day.
+    """
+    days = weekly.select("ticker", "year", "week", F.col("date").alias("__day"))
+    dated = legs.select("optionid", "ticker", "date", "exdate", "price", "ex_price")
+    for column, out in (("date", "price_date"), ("exdate", "ex_date")):
+        dated = dated.withColumns({"year": F.year(column), "week": week_bucket(column)})
+        dated = null_safe_join(dated, days, ["ticker", "year", "week"], "left").withColumnRenamed("__day", out)
+    daily = prepared.groupBy("ticker", "date").agg(F.product(1.0 + F.col("return")).alias("__growth"))
+    spans = (
+        dated.select("ticker", "price_date", "ex_date")
+        .where("price_date < ex_date")
+        .distinct()
+        .withColumn("date", F.explode(F.sequence(F.date_add("price_date", 1), "ex_date")))
+    )
+    span = ["ticker", "price_date", "ex_date"]
+    growth = null_safe_join(spans, daily, ["ticker", "date"], "inner").groupBy(*span).agg(F.product("__growth").alias("__g"))
+    out = null_safe_join(dated.drop("year", "week"), growth, span, "left").select(
+        "optionid", "ticker", "price_date", "ex_date",
+        ratio("ex_price", "price").alias("price_change"), F.coalesce("__g", F.lit(1.0)).alias("growth"),
+    )
+    return out.withColumn("gap", ratio("price_change", "growth") - 1.0)

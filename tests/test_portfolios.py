@@ -2,6 +2,8 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from straddlekit.operators import portfolios
 
 STRADDLE = "year int, month int, ticker string, date date, mid double, spread double, payoff double, hist_vola double, imp_vola double, signal double, signal_rel double"
@@ -134,4 +136,18 @@ def test_returns_are_relative_to_the_starting_capital(spark):
     df = spark.createDataFrame(sides, "year int, month int, strat string, profit_rel double, spread double")
     rows = portfolios.long_short(df, capital=9.5).orderBy("date").collect()
     assert [r["value"] for r in rows] == [10.0, 11.5]
+    assert rows[0]["return"] == pytest.approx(0.5 / 9.5)
     assert rows[1]["return"] == 0.15
+
+
+def test_open_legs_keep_their_last_mid_until_the_day_before_expiry(spark):
+    day = lambda d: f"2021-03-{d:02d}"
+    members = spark.createDataFrame([("High", None, 2021, 3)], "strat string, ticker string, year int, month int")
+    legs = spark.createDataFrame(
+        [(None, day(1), 1, day(5), 2.0), (None, day(2), 2, day(4), 3.0), ("X", day(1), 3, day(5), 9.0)],
+        "ticker string, date string, optionid long, exdate string, mid double",
+    ).withColumns({c: F.to_date(c) for c in ("date", "exdate")})
+    quotes = [(1, 1, 1, 2.0), (2, 2, 2, 3.0), (3, 1, 3, 2.5), (4, 1, 3, 2.75), (5, 3, 4, 9.0), (6, 1, 5, 7.0)]
+    clean = spark.createDataFrame([(v, o, day(d), m) for v, o, d, m in quotes], "V1 long, optionid long, date string, mid double")
+    rows = portfolios.daily_values(members, legs, clean.withColumn("date", F.to_date("date"))).orderBy("date").collect()
+    assert [tuple(r)[2:] for r in rows] == [(1, 2.0, 2.0), (2, 5.0, 5.0), (2, 5.0, 5.75), (1, 2.0, 2.75)]
