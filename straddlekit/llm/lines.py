@@ -5,6 +5,10 @@ Each document is a sequence of line numbers.  Prefix doubling names the 1, 2,
 prefix, and form an interval of the suffix array.  Within an interval all but
 the first occurrence are copies.  Only prefixes that just reach the least number
 of words matter, so few doublings suffice whatever the size of the corpus.
+
+Shorter lines are copies too once many documents share them, such as licence
+lines and menus.  Every line of a shared run is shared at least as widely, so
+single lines are all there is to count.
 """
 
 from __future__ import annotations
@@ -16,18 +20,29 @@ from pyspark.sql import functions as F
 
 from straddlekit.llm.stages import row_key
 
+# Scripts that put no spaces between words: a Han or kana letter counts as a word, and so do four letters of Thai, Lao, Burmese or Khmer.
+HAN = r"\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\x{20000}-\x{3ffff}"
+THAI = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff"
+WORD = rf"[^\s{HAN}{THAI}]+|[{HAN}]|[{THAI}]{{1,4}}"
+
 
 def _name(*parts: Column | str) -> Column:
     """128 bits that stand for the parts, in order."""
     return F.struct(F.xxhash64(F.lit(1), *parts), F.xxhash64(F.lit(2), *parts))
 
 
-def _long_runs(docs: DataFrame, least_words: int) -> DataFrame:
-    """Runs of lines that hold ``least_words`` words and would not without their last or first line."""
+def _word_count(text: Column) -> Column:
+    """Words of a text; the pattern for all scripts is slow, so only texts that need it meet it."""
+    unspaced = (F.octet_length(text) > F.length(text)) & text.rlike(r"[\u0e00-\u17ff\u3040-\x{3ffff}]")
+    return F.when(unspaced, F.regexp_count(text, F.lit(WORD))).otherwise(F.regexp_count(text, F.lit(r"\S+"))).cast("long")
+
+
+def _runs(docs: DataFrame, least_words: int) -> DataFrame:
+    """Runs of lines that hold ``least_words`` words and would not without their last or first line, and single ``short`` lines."""
     lines = docs.select("doc_id", "key", F.posexplode(F.split("text", "\n", -1)).alias("line", "words"))
     lines = (
-        lines.select("doc_id", "key", "line", F.regexp_count("words", F.lit(r"\S+")).cast("long").alias("words"), _name("words").alias("name0"))
-        .where("words > 0")
+        lines.where(F.col("words").rlike(r"\S"))
+        .select("doc_id", "key", "line", _word_count(F.col("words")).alias("words"), F.col("words").rlike(r"[\p{L}\p{N}]").alias("spoken"), _name("words").alias("name0"))
         .dropDuplicates(["key", "line"])
     )
     ordered = Window.partitionBy("key").orderBy("line")
@@ -43,14 +58,18 @@ def _long_runs(docs: DataFrame, least_words: int) -> DataFrame:
     ahead = Window.partitionBy("key").orderBy("begin").rangeBetween(0, least_words - 1)
     behind = Window.partitionBy("key").orderBy("end").rangeBetween(1 - least_words, 0)
     names, backs = (F.struct(*[f"{side}{k}" for k in range(levels)]) for side in ("name", "back"))
-    here = F.struct("line", "begin", "end", names.alias("names"), backs.alias("backs"))
+    here = F.struct("line", "begin", "end", "spoken", names.alias("names"), backs.alias("backs"))
     lines = lines.select("doc_id", "key", "begin", "end", here.alias("here"))
     forward = F.struct(F.col("here").alias("first"), F.last("here").over(ahead).alias("last"), F.count("here").over(ahead).alias("lines"))
     backward = F.struct(F.first("here").over(behind).alias("first"), F.col("here").alias("last"), F.count("here").over(behind).alias("lines"))
+    alone = F.struct(F.col("here").alias("first"), F.col("here").alias("last"), F.lit(1).cast("long").alias("lines"))
+    words = F.col("run.last.end") - F.col("run.first.begin")
     runs = (
-        lines.select("doc_id", "key", forward.alias("forward"), backward.alias("backward"))
-        .select("doc_id", "key", F.explode(F.array("forward", "backward")).alias("run"))
-        .where(F.col("run.last.end") - F.col("run.first.begin") >= least_words)
+        lines.select("doc_id", "key", forward.alias("forward"), backward.alias("backward"), alone.alias("alone"))
+        .select("doc_id", "key", F.posexplode(F.array("forward", "backward", "alone")).alias("kind", "run"))
+        .withColumn("short", F.col("kind") == 2)
+        .where(F.when(F.col("short"), (words < least_words) & F.col("run.first.spoken")).otherwise(words >= least_words))
+        .where((F.col("kind") != 1) | (F.col("run.lines") > 1))  # a long line alone is already its forward run
     )
     run = lambda side, k: F.col(f"run.{side}")[f"{'names' if side == 'first' else 'backs'}"][f"{'name' if side == 'first' else 'back'}{k}"]
     covered = reduce(
@@ -58,17 +77,24 @@ def _long_runs(docs: DataFrame, least_words: int) -> DataFrame:
         range(levels),
         F.lit(None),
     )
-    return runs.select(
-        "doc_id", "key", F.col("run.first.line").alias("first"), F.col("run.last.line").alias("last"), _name("run.lines", covered).alias("name")
+    runs = runs.select(
+        "doc_id", "key", F.col("run.first.line").alias("first"), F.col("run.last.line").alias("last"), "short", _name("run.lines", covered).alias("name")
     )
+    # Plain numbers sort and hash faster than a struct.
+    return runs.select("doc_id", "key", "first", "last", "short", F.col("name")["col1"].alias("name1"), F.col("name")["col2"].alias("name2"))
 
 
-def repeated_runs(docs: DataFrame, least_words: int) -> DataFrame:
+def repeated_runs(docs: DataFrame, least_words: int, many: int) -> DataFrame:
     """``key, runs``: for each document the maximal runs of lines to remove, as structs of first and last line."""
-    runs = _long_runs(docs, least_words)
+    runs = _runs(docs, least_words)
     place = F.struct("doc_id", "key", "first")
-    firsts = runs.groupBy("name").agg(F.min(place).alias("original"), F.max(place).alias("latest")).where("original < latest")
-    copies = runs.join(firsts.drop("latest"), "name").where(place > F.col("original")).select("key", "first", "last").distinct()
+    by_document = runs.groupBy("name1", "name2", "short", "doc_id", "key").agg(F.min("first").alias("first"), F.max("first").alias("again"))
+    firsts = (
+        by_document.groupBy("name1", "name2", "short")
+        .agg(F.min(place).alias("original"), F.max(F.struct("doc_id", "key", "again")).alias("latest"), F.count(F.lit(1)).alias("documents"))
+        .where((F.col("original") < F.col("latest")) & (~F.col("short") | (F.col("documents") >= many)))
+    )
+    copies = runs.join(firsts.select("name1", "name2", "original"), ["name1", "name2"]).where(place > F.col("original")).select("key", "first", "last").distinct()
     earlier = Window.partitionBy("key").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
     upto = Window.partitionBy("key").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, 0)
     opens = F.coalesce(F.col("first") > F.max("last").over(earlier) + 1, F.lit(True)).cast("int")
@@ -81,18 +107,20 @@ def repeated_runs(docs: DataFrame, least_words: int) -> DataFrame:
     return merged.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("runs"))
 
 
-def drop_repeated_lines(docs: DataFrame, least_words: int = 25) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, least_words: int = 25, many: int = 20) -> DataFrame:
     """``docs`` with ``text`` rid of repeated runs of lines, and ``removed_lines``.
 
     A run of whole lines with ``least_words`` words or more is removed wherever
     the same lines occurred earlier: in a document with a smaller ``doc_id``
     (null first), or further up.  Blank lines do not interrupt a run.  Shorter
-    repeats stay, and so do texts that are null or empty.  Rows that repeat
-    both ``doc_id`` and ``text`` are one document and fare alike.  Other columns
+    lines are removed in the same way if ``many`` documents or more have them.
+    Rarer ones stay, and so do short lines without a letter or digit, such as
+    closing brackets, and texts that are null or empty.  Rows that repeat both
+    ``doc_id`` and ``text`` are one document and fare alike.  Other columns
     stay, except that a column ``removed_lines`` is replaced.
     """
     keyed = docs.drop("removed_lines").withColumn("_key", row_key())
-    runs = repeated_runs(keyed.select("doc_id", "text", F.col("_key").alias("key")), least_words)
+    runs = repeated_runs(keyed.select("doc_id", "text", F.col("_key").alias("key")), least_words, many)
     joined = keyed.join(runs.toDF("_key", "_runs"), "_key", "left")
     lines = F.split("text", "\n", -1)
     end_of = lambda i: F.when(i > 0, F.get(F.col("_runs"), i - 1)["last"] + 1).otherwise(F.lit(0))

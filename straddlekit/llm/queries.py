@@ -60,7 +60,7 @@ def document_shards(spark: SparkSession, base: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Documents without runs of lines, of 25 words or more, that occurred earlier."""
+    """Documents without lines that occurred earlier, in runs of 25 words or more or in 20 documents or more."""
     return lines.drop_repeated_lines(table(spark, base, "documents").select("doc_id", "text"))
 
 

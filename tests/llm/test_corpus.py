@@ -72,6 +72,21 @@ def test_short_lines_join_to_a_repeated_run(spark):
     assert found == {1: "one\n" + run, 2: "two", 3: run.split("\n")[0]}
 
 
+def test_short_lines_go_once_many_documents_share_them(spark):
+    texts = [f"{prose(8, 100 + i)}\nAll rights reserved.\n}}" + "\nSee below." * (i < 19) for i in range(20)]
+    texts[5] += "\nAll rights reserved."
+    docs = spark.createDataFrame([*enumerate(texts), (3, texts[3]), (3, texts[3])], "doc_id int, text string")
+    found = {r["doc_id"]: r["text"] for r in lines.drop_repeated_lines(docs).collect()}
+    assert found == {i: t.replace("\nAll rights reserved.", "") if i else t for i, t in enumerate(texts)}
+
+
+def test_long_lines_without_spaces_are_removed(spark):
+    texts = ["".join(chr(start + i * 7 % 40) for i in range(length)) for start, length in ((0x4E00, 30), (0x0E01, 120), (0x4E00, 20))]
+    docs = spark.createDataFrame([(i, f"{i}\n{t}") for i, t in enumerate(texts + texts)], "doc_id int, text string")
+    found = {r["doc_id"]: r["removed_lines"] for r in lines.drop_repeated_lines(docs).collect()}
+    assert found == {0: 0, 1: 0, 2: 0, 3: 1, 4: 1, 5: 0}
+
+
 def test_fingerprints_and_groups_match_all_pairs(docs, rows):
     def plain(text):
         words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
