@@ -2,8 +2,10 @@
 
 A randomised singular value decomposition of TF-IDF passages, sketched where the
 documents are, gives every word a place in a latent space.  Passages near a
-benchmark item there are candidates; the longest common subsequence of words and
-the item's closing words then decide, which also catches reworded copies.
+benchmark item there are candidates.  The more items share the space, the less it
+tells short ones apart, so places with rare word pairs of an item are candidates
+too.  The longest common subsequence of words and the item's closing words then
+decide, which also catches reworded copies.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ PASSAGE = 32
 BLOCK = 1 << 14
 ITEMS = 20_000
 SLICE_BYTES = 1 << 20
+PAIR_BITS = 22
 WORD_BYTES = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
 
 
@@ -35,15 +38,27 @@ class Space(NamedTuple):
     """Words by bucket in the latent space, weighted by their rarity."""
 
     words: np.ndarray
+    rarity: np.ndarray
+
+
+class Pairs(NamedTuple):
+    """Pairs of neighbouring words, sorted, with their items and how many of them a copy of the item has at least."""
+
+    pairs: np.ndarray
+    item: np.ndarray
+    least: np.ndarray
+    known: np.ndarray
 
 
 class Items(NamedTuple):
-    """Benchmark items as word numbers, and the latent directions of their pieces."""
+    """Benchmark items as word numbers, the latent directions of their pieces, and their rare word pairs."""
 
     ids: list
     words: list
+    lengths: np.ndarray
     piece_item: np.ndarray
     pieces: np.ndarray
+    rare: Pairs
 
 
 def word_numbers(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -131,7 +146,7 @@ def latent_space(docs: DataFrame, benchmark_texts: list[str | None], rank: int)
     values, vectors = np.linalg.eigh(rows @ rows.T)
     leading = np.flatnonzero(values > 1e-12)[-rank:]
     right = rows.T @ (vectors[:, leading] / np.sqrt(values[leading]))
-    return Space((rarity[:, None] * right).astype(np.float32))
+    return Space((rarity[:, None] * right).astype(np.float32), rarity)
 
 
 def _by_text(texts: pa.Array) -> list[np.ndarray]:
@@ -142,7 +157,59 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
-def _prepare(ids: list, texts: list[str | None], space: Space) -> Items:
+def _word_pairs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word with the next as one number, and a shorter hash of it."""
+    first, second = words[:-1], words[1:]
+    short = (first * np.uint32(2654435761) + second * np.uint32(2246822519)) >> np.uint32(32 - PAIR_BITS)
+    return first.astype(np.uint64) << np.uint64(32) | second, short
+
+
+def _rare_pairs(words: list[np.ndarray], rarity: np.ndarray, share: float) -> Pairs:
+    """The pairs that suffice to notice every copy with up to ``1 - share`` of an item's words changed.
+
+    A changed word breaks two pairs.  So of two pairs more than the changes can
+    break, two are left, whichever they are; the rarest occur least elsewhere.
+    """
+    pairs, owner, least = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], np.ones(len(words), np.int64)
+    known = np.zeros(1 << PAIR_BITS, bool)
+    for item, numbers in enumerate(words):
+        if len(numbers) < 2:
+            continue
+        broken = 2 * int((1 - share) * len(numbers) + 1e-9)
+        both, short = _word_pairs(numbers)
+        weight = rarity[_buckets(numbers)]
+        distinct, first = np.unique(both, return_index=True)
+        least[item] = 2 if len(distinct) >= broken + 2 else 1
+        chosen = first[np.argsort(-(weight[:-1] + weight[1:])[first], kind="stable")[: broken + least[item]]]
+        pairs.append(both[chosen])
+        owner.append(np.full(len(chosen), item))
+        known[short[chosen]] = True
+    pairs, owner = np.concatenate(pairs), np.concatenate(owner)
+    order = np.argsort(pairs, kind="stable")
+    return Pairs(pairs[order], owner[order], least, known)
+
+
+def _sharing_pairs(words: np.ndarray, items: Items) -> Iterator[tuple[int, int]]:
+    """Items and places where a text has enough of their rare pairs close together."""
+    rare = items.rare
+    if len(words) < 2 or not len(rare.pairs):
+        return
+    both, short = _word_pairs(words)
+    at = np.flatnonzero(rare.known[short])
+    low, high = (np.searchsorted(rare.pairs, both[at], side) for side in ("left", "right"))
+    counts = high - low
+    place = np.repeat(at, counts)
+    item = rare.item[np.arange(len(place)) + np.repeat(low - np.cumsum(counts) + counts, counts)]
+    order = np.argsort(item, kind="stable")
+    place, item = place[order], item[order]
+    near = np.zeros(len(item), bool)
+    lengths = items.lengths[item[:-1]]
+    near[:-1] = (item[1:] == item[:-1]) & (place[1:] - place[:-1] < 2 * lengths)
+    enough = near | (rare.least[item] == 1)
+    yield from zip(item[enough].tolist(), place[enough].tolist())
+
+
+def _prepare(ids: list, texts: list[str | None], space: Space, share: float) -> Items:
     words = _by_text(pa.array(texts, pa.string()))
     owner, pieces = [], []
     for item, numbers in enumerate(words):
@@ -151,7 +218,8 @@ def _prepare(ids: list, texts: list[str | None], space: Space) -> Items:
                 owner.append(item)
                 pieces.append(space.words[_buckets(part)].sum(axis=0))
     pieces = _unit(np.array(pieces, np.float32)) if pieces else np.zeros((0, space.words.shape[1]), np.float32)
-    return Items(ids, [w.tolist() for w in words], np.array(owner, np.int64), pieces)
+    lengths = np.array([len(w) for w in words], np.int64)
+    return Items(ids, [w.tolist() for w in words], lengths, np.array(owner, np.int64), pieces, _rare_pairs(words, space.rarity, share))
 
 
 def common_length(a: list[int], b: list[int]) -> int:
@@ -194,6 +262,11 @@ def _search(words: np.ndarray, space: Space, items: Items, cosine: float, share:
             region = words[max(0, middle - reach) : middle + PASSAGE + reach].tolist()
             if _leaked(items.words[item], region, share, answer):
                 found.add(item)
+    for item, place in _sharing_pairs(words, items):
+        if item not in found:
+            reach = len(items.words[item]) + half
+            if _leaked(items.words[item], words[max(0, place - reach) : place + reach].tolist(), share, answer):
+                found.add(item)
     return [items.ids[i] for i in sorted(found)]
 
 
@@ -203,7 +276,7 @@ def find_leaks(
     """All rows and columns of ``docs``, and ``leaks``: the ``item_id`` of each benchmark item in the text.
 
     A passage is a candidate if its latent cosine to a piece of an item reaches
-    ``cosine``.  It is a leak if ``share`` of the item's words follow each other
+    ``cosine``, or if it has enough of the item's rare word pairs.  It is a leak if ``share`` of the item's words follow each other
     there in order, and half of its last ``answer`` words too.  Texts and items
     that are null or have no words match nothing; repeated rows each get their
     result; a column ``leaks`` of ``docs`` is replaced.  The benchmark is
@@ -216,7 +289,7 @@ def find_leaks(
     while block := list(islice(rows, ITEMS)):
         ids, texts = zip(*block)
         space = latent_space(docs, list(texts), rank)
-        shared = docs.sparkSession.sparkContext.broadcast((space, _prepare(list(ids), list(texts), space)))
+        shared = docs.sparkSession.sparkContext.broadcast((space, _prepare(list(ids), list(texts), space, share)))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             space, items = shared.value

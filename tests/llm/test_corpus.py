@@ -137,6 +137,16 @@ def test_leaks_are_found_exact_and_reworded(spark):
     assert all(r["leaks"] == [] for r in decontamination.find_leaks(docs, benchmark.limit(0)).collect())
 
 
+def test_short_items_of_a_large_benchmark_are_found(spark):
+    items = [prose(15 + i % 6, 5000 + i) for i in range(4000)]
+    reworded = [" ".join("other" if k % 5 == 2 else w for k, w in enumerate(item.split())) for item in items[:200]]
+    texts = [f"{prose(60, 10_000 + i)} {item} {prose(60, 11_000 + i)}" for i, item in enumerate(items[:200] + reworded)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    found = {r["doc_id"]: r["leaks"] for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert [i for i in found if i % 200 not in found[i]] == []
+
+
 def test_encoding_equals_the_library_and_files_read_back(spark, docs, rows, tmp_out):
     path = chunks.tokenizer_path()
     library = Tokenizer.from_file(path)
