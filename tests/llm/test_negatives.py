@@ -59,4 +59,5 @@ def test_coordinate_ranges_keep_every_vector_that_reaches_the_score():
         few, many = (bucket.feasible(anchor, goal) for goal in np.sort(scores)[[-1, -50]])
         assert scores.argmax() in few and set(np.argsort(scores)[-50:]) <= set(many)
         assert len(few) <= len(many) and set(few) <= set(many)
-    assert len(bucket.feasible(anchor := vectors[np.square(vectors).sum(axis=1).argmax()], anchor @ anchor)) < 10
+    longest = vectors[np.square(vectors).sum(axis=1).argmax()]
+    assert len(bucket.feasible(longest, longest @ longest)) < 10
