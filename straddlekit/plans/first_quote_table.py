@@ -5,10 +5,9 @@ contract's earliest liquid quote for that month.  A liquid quote is at most 40
 days from expiry, so a day's batch touches two or three months; the others are
 neither read nor written.
 
-Each month has two folders, of which the one with the highest version mark is
-current.  A merge fills the other one and marks it last.  A stop at any point
-therefore leaves every month readable, and because an earliest quote stays the
-same however often it is merged, the batch can simply be merged again.
+A merge replaces a month as a whole (see :mod:`straddlekit.sources.parts`).
+Because an earliest quote stays the same however often it is merged, a stopped
+merge can simply be done again.
 """
 
 from __future__ import annotations
@@ -18,43 +17,24 @@ from pyspark.sql import functions as F
 
 from straddlekit.operators.quotes import CLEAN_QUOTE_COLUMNS, clean_quotes, pick_first
 from straddlekit.session import cut_lineage
-from straddlekit.sources.sinks import add_mark, matching_paths
+from straddlekit.sources.parts import read_parts, replace_parts
 from straddlekit.sources.tables import CLEAN_QUOTE_SCHEMA
 
-VERSION = "_version-"
+MONTH = "month"
 
 
 def _expiry_month() -> Column:
     return F.date_format("exdate", "yyyy-MM")
 
 
-def _month_folder(path: str, month: str, version: int) -> str:
-    return f"{path}/month={month}/slot={version % 2}"
-
-
-def _versions(spark: SparkSession, path: str) -> dict[str, int]:
-    """The current version of each month."""
-    found: dict[str, int] = {}
-    for mark in matching_paths(spark, f"{path}/month=*/slot=*/{VERSION}*"):
-        month, _, name = mark.split("/")[-3:]
-        month = month.removeprefix("month=")
-        found[month] = max(found.get(month, 0), int(name.removeprefix(VERSION)))
-    return found
-
-
-def _read_months(spark: SparkSession, path: str, versions: dict[str, int]) -> DataFrame:
-    if not versions:
-        return spark.createDataFrame([], CLEAN_QUOTE_SCHEMA)
-    return spark.read.schema(CLEAN_QUOTE_SCHEMA).parquet(*[_month_folder(path, m, v) for m, v in versions.items()])
-
-
 def read_first_quote_table(spark: SparkSession, path: str) -> DataFrame:
     """Each contract's earliest liquid quote; no rows before the first merge.
 
     A contract whose quotes name several expiry months has a row in each, of
     which the earliest counts.
     """
-    return pick_first(_read_months(spark, path, _versions(spark, path)), ["optionid"], ["date", "V1"], CLEAN_QUOTE_COLUMNS)
+    rows = read_parts(spark, path, MONTH, CLEAN_QUOTE_SCHEMA)
+    return pick_first(rows, ["optionid"], ["date", "V1"], CLEAN_QUOTE_COLUMNS)
 
 
 def merge_quotes(spark: SparkSession, path: str, batch: DataFrame) -> None:
@@ -72,17 +52,5 @@ def merge_quotes(spark: SparkSession, path: str, batch: DataFrame) -> None:
     months = [row["month"] for row in incoming.select("month").distinct().collect()]
     if not months:
         return
-    versions = _versions(spark, path)
-    current = _read_months(spark, path, {m: versions[m] for m in months if m in versions})
-    following = {m: versions.get(m, 0) + 1 for m in months}
-    slot = F.col("month").isin([m for m, version in following.items() if version % 2]).cast("int")
-    (
-        first(current.unionByName(incoming.drop("month")))
-        .withColumn("slot", slot)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month", "slot")
-        .parquet(path)
-    )
-    for month, version in following.items():
-        add_mark(spark, _month_folder(path, month, version), f"{VERSION}{version}")
+    current = read_parts(spark, path, MONTH, CLEAN_QUOTE_SCHEMA, months)
+    replace_parts(first(current.unionByName(incoming.drop("month"))), path, MONTH, months)

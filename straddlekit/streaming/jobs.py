@@ -10,30 +10,23 @@ batch job over all files that landed.
 * :func:`start_first_quotes` -- each micro-batch is merged into the first-quote
   table (:mod:`straddlekit.plans.first_quote_table`), which reads and writes the
   expiry months of the batch only.  Merging a replayed batch changes nothing.
-* :func:`start_weekly_stock` -- daily rows are logged by ticker bucket and
-  batch; the weekly table's touched ticker buckets are recomputed from the
-  log, so a late row corrects every 250-row window and weekly first row after
-  it.
-
-The weekly table's buckets are always recomputed from the log, so a micro-batch
-that failed half-way through its output is repaired by its replay.
+* :func:`start_weekly_stock` -- each micro-batch is merged into the weekly stock
+  table (:mod:`straddlekit.plans.weekly_stock_table`), which keeps the rows that
+  the next days need and goes back in history for late rows only.  A batch that
+  failed half-way is repaired by its replay.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from straddlekit.operators import equity
 from straddlekit.operators.quotes import clean_quotes
 from straddlekit.plans.first_quote_table import merge_quotes
+from straddlekit.plans.weekly_stock_table import merge_stock
 from straddlekit.sources.tables import QUOTE_SCHEMA, STOCK_SCHEMA
 
-BUCKETS = 64
-
 
 def _source(spark: SparkSession, path: str, schema, max_files: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
@@ -50,25 +43,6 @@ def _start(writer, checkpoint: str, available_now: bool, name: str | None) -> St
     return writer.start()
 
 
-def _bucket(col: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
-def _overwrite_buckets(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
-
-
 def start_quote_cleaning(
     spark: SparkSession,
     source: str,
@@ -105,59 +79,19 @@ def start_first_quotes(
     return _start(writer, checkpoint, available_now, None)
 
 
-def _overwrite_log(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket", "batch")
-        .parquet(path)
-    )
-
-
 def start_weekly_stock(
     spark: SparkSession,
     source: str,
     table: str,
-    state: str,
     checkpoint: str,
-    buckets: int = BUCKETS,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     width: int = equity.VOLATILITY_WINDOW,
 ) -> StreamingQuery:
-    """Keep ``table`` equal to the weekly stock table of every stock row that landed."""
-    log_path = os.path.join(state, "daily")
+    """Keep the weekly stock table at ``table`` up to date as daily stock files land."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = equity.prepared_equity(batch).withColumns(
-            {"bucket": _bucket("ticker", buckets), "batch": F.lit(batch_id).cast("long")}
-        ).cache()
-        try:
-            if rows.isEmpty():
-                return
-            _overwrite_log(rows, log_path)
-            touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]
-            # Repeats across batches collapse here, as in the batch job.
-            daily = (
-                spark.read.parquet(log_path)
-                .filter(F.col("bucket").isin(touched))
-                .select("permno", "date", "ticker", "price", "return")
-                .distinct()
-            )
-            weekly = equity.weekly_first(equity.historical_volatility(daily, width))
-            _overwrite_buckets(weekly.withColumn("bucket", _bucket("ticker", buckets)), table)
-        finally:
-            rows.unpersist()
+        merge_stock(batch.sparkSession, table, batch, width)
 
     writer = _source(spark, source, STOCK_SCHEMA, max_files_per_trigger).writeStream.foreachBatch(apply)
     return _start(writer, checkpoint, available_now, None)
-
-
-WEEKLY_SCHEMA = "date date, ticker string, price double, return double, hist_vola double, year int, week int"
-
-
-def read_weekly_output(spark: SparkSession, table: str) -> DataFrame:
-    """The weekly table kept by :func:`start_weekly_stock` (empty before its first row)."""
-    if not _exists(spark, table):
-        return spark.createDataFrame([], WEEKLY_SCHEMA)
-    return spark.read.schema(WEEKLY_SCHEMA).parquet(table).select(*equity.WEEKLY_COLUMNS)

@@ -4,8 +4,8 @@ import os
 import pytest
 
 from straddlekit.operators import quotes
-from straddlekit.plans import first_quote_table
 from straddlekit.plans.first_quote_table import merge_quotes, read_first_quote_table
+from straddlekit.sources import parts
 from straddlekit.sources.tables import QUOTE_SCHEMA
 
 
@@ -59,7 +59,7 @@ def test_a_merge_stopped_before_its_marks_is_repeated(spark, tmp_out, monkeypatc
         raise InterruptedError
 
     with monkeypatch.context() as patched:
-        patched.setattr(first_quote_table, "add_mark", stop)
+        patched.setattr(parts, "add_mark", stop)
         with pytest.raises(InterruptedError):
             merge_quotes(spark, tmp_out, frame(spark, *LATE))
     assert picks(read_first_quote_table(spark, tmp_out)) == before

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from straddlekit.operators import equity, quotes
 from straddlekit.plans.first_quote_table import read_first_quote_table
+from straddlekit.plans.weekly_stock_table import read_weekly_table
 from straddlekit.sources.tables import QUOTE_SCHEMA, STOCK_SCHEMA
 from straddlekit.streaming import jobs
 
@@ -59,15 +60,15 @@ def test_weekly_stream_corrects_windows_for_late_rows(spark, tmp_out):
     df = spark.createDataFrame(rows, STOCK_SCHEMA)
     landing = os.path.join(tmp_out, "landing")
     land(df.filter(F.dayofmonth("date") % 2 == 0), landing, 0)
-    table, state, ck = (os.path.join(tmp_out, x) for x in ("weekly", "state", "ck"))
+    table, ck = (os.path.join(tmp_out, x) for x in ("weekly", "ck"))
 
     def run():
-        jobs.start_weekly_stock(spark, os.path.join(landing, "*"), table, state, ck, buckets=4, width=5).awaitTermination()
+        jobs.start_weekly_stock(spark, os.path.join(landing, "*"), table, ck, width=5).awaitTermination()
 
     run()
     land(df.filter(F.dayofmonth("date") % 2 == 1), landing, 1)
     run()
-    got = jobs.read_weekly_output(spark, table)
+    got = read_weekly_table(spark, table)
     want = equity.weekly_first(equity.historical_volatility(equity.prepared_equity(df), width=5))
     assert want.count() > 5
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
@@ -84,4 +85,4 @@ def test_first_quote_stream_starts_over_an_empty_table_folder(spark, tmp_out):
 
 
 def test_an_empty_weekly_table_reads_as_no_rows(spark, tmp_out):
-    assert jobs.read_weekly_output(spark, tmp_out).count() == 0
+    assert read_weekly_table(spark, tmp_out).count() == 0
