@@ -12,9 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from straddlekit.operators.numbering import numbered
 from straddlekit.sources.tables import CLEAN_QUOTE_SCHEMA, QUOTE_SCHEMA
 
 QUOTE_COLUMNS = [f.name for f in QUOTE_SCHEMA.fields]
@@ -171,29 +172,20 @@ def extreme_strike_quotes(first: DataFrame, both_sides: bool = False) -> DataFra
     return joined.filter(keep).select(*CLEAN_QUOTE_COLUMNS, "month")
 
 
-def shard_bounds(quotes: DataFrame, shards: int) -> list[int]:
+def shard_bounds(quotes: DataFrame, shards: int) -> dict[int, int]:
     """The smallest ``V1`` of each shard when the distinct ``V1`` values are cut into equal runs.
 
-    Values are counted in up to 100,000 equally wide bins, whose running totals
-    give each value its position without one sort of the whole table.  Only the
-    bounds, one a shard, reach the driver.
+    Shards are numbered from 1; with fewer values than shards some stay without
+    one and are absent.  Only the bounds, one a shard, reach the driver.
     """
-    values = quotes.select("V1").where("V1 is not null").distinct()
-    low, high, n = values.agg(F.min("V1"), F.max("V1"), F.count(F.lit(1))).first()
-    if not n:
-        return []
-    binned = values.withColumn("__bin", F.floor((F.col("V1") - low) / ((high - low) // 100_000 + 1)))
-    earlier = Window.orderBy("__bin").rowsBetween(Window.unboundedPreceding, -1)
-    starts = binned.groupBy("__bin").agg(F.count(F.lit(1)).alias("__n")).select(
-        "__bin", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__start")
-    )
-    position = F.col("__start") + F.row_number().over(Window.partitionBy("__bin").orderBy("V1")) - 1
-    shard = F.floor(position * shards / n)
-    placed = binned.join(starts, "__bin").select("V1", shard.alias("__shard"))
-    return sorted(row[1] for row in placed.groupBy("__shard").agg(F.min("V1")).collect())
+    placed = numbered(quotes.select("V1").where("V1 is not null").distinct(), ["V1"])
+    shard = (F.floor(F.col("position") * shards / F.col("size")) + 1).cast("int")
+    return dict(placed.groupBy(shard).agg(F.min("V1")).collect())
 
 
-def with_shard(quotes: DataFrame, bounds: list[int], name: str = "shard") -> DataFrame:
-    """Add the number of the shard, from 1, that :func:`shard_bounds` gives each ``V1``."""
-    reached = F.filter(F.array(*[F.lit(b).cast("long") for b in bounds]), lambda b: b <= F.col("V1"))
-    return quotes.withColumn(name, F.size(reached))
+def with_shard(quotes: DataFrame, bounds: dict[int, int], name: str = "shard") -> DataFrame:
+    """Add the number of the shard that :func:`shard_bounds` gives each ``V1``."""
+    shard = F.lit(None).cast("int")
+    for number, first in sorted(bounds.items()):
+        shard = F.when(F.col("V1") >= first, number).otherwise(shard)
+    return quotes.withColumn(name, shard)

@@ -84,9 +84,3 @@ def scan_monthly_factor_file(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path).filter(F.col("value").rlike(r"^\s*\d{6}\s*,"))
     parsed = lines.select(F.from_csv("value", FACTOR_DDL).alias("r")).select("r.*")
     return conform(parsed, FACTOR_SCHEMA).withColumn("date", parse_year_month("period"))
-
-
-def append_table(df: DataFrame, path: str, first: bool) -> None:
-    """Write a batch to the Parquet table at ``path``: replace it for the first
-    batch of a run, append afterwards."""
-    df.write.mode("overwrite" if first else "append").parquet(path)

@@ -54,6 +54,16 @@ def add_mark(spark: SparkSession, path: str, mark: str) -> None:
     fs.createNewFile(marker)
 
 
+def file_uris(spark: SparkSession, paths: list[str]) -> dict[str, str]:
+    """The files that match ``paths``, by the name that ``_metadata.file_path`` has for them."""
+    found = {}
+    for path in paths:
+        p, fs = _hadoop_path(spark, path)
+        for file in fs.globStatus(p) or []:
+            found[file.getPath().toUri().toString()] = file.getPath().toString()
+    return found
+
+
 def files_below(spark: SparkSession, path: str) -> list[str]:
     """Name, size and time of change of every file below ``path``."""
     p, fs = _hadoop_path(spark, path)

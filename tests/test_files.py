@@ -3,7 +3,6 @@ import os
 
 from straddlekit.operators import equity, quotes
 from straddlekit.sources.files import (
-    append_table,
     scan_delimited_index,
     scan_monthly_factor_file,
     scan_shards,
@@ -55,14 +54,8 @@ def test_market_text_files(spark, tmp_out):
     assert [(r.date, r.rf) for r in rows] == [(dt.date(1926, 7, 15), 0.29), (dt.date(1926, 8, 15), 0.3)]
 
 
-def test_stock_export_and_append(spark, tmp_out):
+def test_stock_export(spark, tmp_out):
     path = os.path.join(tmp_out, "equity.csv")
     write(path, ["PERMNO,date,TICKER,COMNAM,PRC,RET", "1,2021-01-04,AB,Name,-10.5,C", "1,2021-01-05,AB,Name,11,0.01"])
     typed = equity.typed_equity(scan_typed_stock(spark, path)).collect()
     assert [(r.price, r["return"]) for r in typed] == [(-10.5, None), (11.0, 0.01)]
-    out = os.path.join(tmp_out, "appended")
-    df = scan_typed_stock(spark, path)
-    append_table(df, out, first=True)
-    append_table(df, out, first=False)
-    append_table(df, out, first=True)
-    assert spark.read.parquet(out).count() == 2
