@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from straddlekit.llm.components import components
-from straddlekit.llm.stages import document_number, written
+from straddlekit.llm.stages import document_number
+from straddlekit.session import written
 
 SEED = 42
 TILE_ROWS = 4096

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from straddlekit.llm.components import components
-from straddlekit.llm.stages import document_number, written
+from straddlekit.llm.stages import document_number
+from straddlekit.session import written
 
 # The most common words of English, German, French and Spanish.
 ANCHORS = frozenset(

@@ -1,24 +1,10 @@
-"""Written intermediate tables and row keys shared by the corpus operations."""
+"""Tables and row keys shared by the corpus operations."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from straddlekit.session import run_dir
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` as a table in the shared work folder, read back.
-
-    The table outlives its executors and ends the lineage, so whatever reads it
-    repeatedly does not compute it again.
-    """
-    spark = df.sparkSession
-    path = run_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base}/{name}.parquet")
@@ -36,27 +22,3 @@ def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
 def document_number() -> Column:
     """``doc_id`` as a number; a document without one gets a negative number that its text decides."""
     return F.coalesce(F.col("doc_id").cast("long"), -F.shiftrightunsigned(F.xxhash64("text"), 1) - 1)
-
-
-def numbered(df: DataFrame, order: list[str], within: list[str] = []) -> DataFrame:
-    """Add each row's ``position``, from 0, in ascending ``order``, and the ``size`` of its group.
-
-    ``within`` names the columns, without nulls, whose equal values form a
-    group.  Rows are sorted across tasks by ranges, and a task's rows continue
-    the count of the tasks before it, so a group of any size spreads out.
-    """
-    ranged = df.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
-    # The upper bits of this id number the task, the lower 33 its rows.
-    ranged = written(ranged.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    task = F.shiftright("_row", 33).alias("_task")
-    pieces = ranged.groupBy(*within, task).agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_rows"))
-    group = Window.partitionBy(*within)
-    before = group.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    starts = pieces.select(
-        *within,
-        "_task",
-        (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first")).alias("_shift"),
-        F.sum("_rows").over(group).alias("size"),
-    )
-    placed = ranged.withColumn("_task", task).join(starts, [*within, "_task"])
-    return placed.withColumn("position", F.col("_row") + F.col("_shift")).select(*df.columns, "position", "size")

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from straddlekit.llm.prints import Prints
-from straddlekit.llm.stages import document_number, written
+from straddlekit.llm.stages import document_number
+from straddlekit.session import written
 
 LENGTH = 100
 GRAM = 32
