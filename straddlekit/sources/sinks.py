@@ -60,7 +60,8 @@ def file_uris(spark: SparkSession, paths: list[str]) -> dict[str, str]:
     for path in paths:
         p, fs = _hadoop_path(spark, path)
         for file in fs.globStatus(p) or []:
-            found[file.getPath().toUri().toString()] = file.getPath().toString()
+            full = fs.makeQualified(file.getPath())
+            found[full.toUri().toString()] = full.toString()
     return found
 
 
