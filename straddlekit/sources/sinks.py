@@ -60,8 +60,8 @@ def file_uris(spark: SparkSession, paths: list[str]) -> dict[str, str]:
     for path in paths:
         p, fs = _hadoop_path(spark, path)
         for file in fs.globStatus(p) or []:
-            full = fs.makeQualified(file.getPath())
-            found[full.toUri().toString()] = full.toString()
+            full = fs.makeQualified(file.getPath()).toString()
+            found[_hadoop_path(spark, full)[0].toUri().toString()] = full
     return found
 
 
