@@ -29,7 +29,8 @@ from straddlekit.sources.sinks import add_mark, files_below, is_complete, qualif
 Stage = Callable[[str, Callable[[], DataFrame]], DataFrame]
 
 
-def _check_output(spark: SparkSession, base: str, out_dir: str) -> None:
+def check_output(spark: SparkSession, base: str, out_dir: str) -> None:
+    """Refuse an output folder inside the input folder."""
     if f"{qualified(spark, out_dir)}/".startswith(f"{qualified(spark, base)}/"):
         raise ValueError(f"output folder {out_dir} lies inside the input folder {base}")
 
@@ -66,7 +67,7 @@ def run_straddle_study(spark: SparkSession, base: str, out_dir: str) -> DataFram
     and ``strategy`` (date, value, return) below ``out_dir`` and returns the
     strategy rows.
     """
-    _check_output(spark, base, out_dir)
+    check_output(spark, base, out_dir)
     stage = _stages(spark, out_dir, _table_files(spark, base, ["option_quotes", "stock_prices"]))
     clean = stage("clean_quotes", lambda: quotes.clean_quotes(read_option_quotes(spark, base)))
     first = stage("first_quotes", lambda: quotes.first_quotes(clean))
@@ -91,7 +92,7 @@ def run_performance_study(spark: SparkSession, base: str, strategy: DataFrame, o
     ``regression_table`` and ``correlations`` below ``out_dir`` and returns
     the regression table.
     """
-    _check_output(spark, base, out_dir)
+    check_output(spark, base, out_dir)
     market = _table_files(spark, base, ["index_daily", "vol_index_daily", "alt_index_daily", "factor_monthly"])
     stage = _stages(spark, out_dir, [*market, _content(strategy)])
     panel = stage(

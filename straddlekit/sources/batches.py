@@ -44,7 +44,8 @@ def append_batches(df: DataFrame, path: str, batches: Iterable[str]) -> None:
         add_mark(spark, f"{path}/batch={batch}", WHOLE)
 
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The rows of all appended batches."""
-    folders = [f"{path}/batch={batch}" for batch in sorted(appended_batches(spark, path))]
+def read_batches(spark: SparkSession, path: str, schema: T.StructType | str, batches: Iterable[str] | None = None) -> DataFrame:
+    """The rows of the given batches, or of all that were appended."""
+    found = appended_batches(spark, path)
+    folders = [f"{path}/batch={batch}" for batch in sorted(found if batches is None else found & set(batches))]
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
