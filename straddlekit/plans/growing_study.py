@@ -25,12 +25,11 @@ from straddlekit.plans.first_quote_table import merge_quotes
 from straddlekit.plans.studies import check_output
 from straddlekit.plans.weekly_stock_table import WEEKLY_SCHEMA, merge_stock, read_weekly_table
 from straddlekit.sources.batches import append_batches, appended_batches, read_batches
-from straddlekit.sources.parts import part_folder, part_versions, read_parts, replace_parts
+from straddlekit.sources.parts import list_parts, read_parts, replace_parts
 from straddlekit.sources.sinks import add_mark, current_version, files_below, matching_paths, replace_and_read
 from straddlekit.sources.tables import CLEAN_QUOTE_SCHEMA, QUOTE_SCHEMA, STOCK_SCHEMA, conform
 
 MONTH = "month"
-INPUTS = "_inputs-"
 # A quote is liquid up to 40 days before expiry, so expiry lies at most two months after entry.
 # The week of a day can start in the month before.
 EXPIRY_MONTHS = range(0, 3)
@@ -67,22 +66,24 @@ def read_study_table(spark: SparkSession, place: str, name: str, months: Iterabl
 
 
 def _inputs(spark: SparkSession, place: str) -> dict[str, str]:
-    """For each month of entry, a mark that names the versions of all parts it reads."""
-    first = part_versions(spark, f"{place}/first_quotes", MONTH)
-    weekly = part_versions(spark, f"{place}/stock/weekly", MONTH)
-    marks = {}
+    """For each month of entry, the versions of all parts it reads."""
+    first, weekly = (
+        {month: part.version for month, part in list_parts(spark, f"{place}/{table}").items()}
+        for table in ("first_quotes", "stock/weekly")
+    )
+    inputs = {}
     for month in _around(set(first), range(-2, 1)):
         read = [first.get(_shifted(month, by), 0) for by in EXPIRY_MONTHS]
         read += [weekly.get(_shifted(month, by), 0) for by in WEEK_MONTHS]
-        marks[month] = INPUTS + "-".join(map(str, read))
-    return marks
+        inputs[month] = " ".join(map(str, read))
+    return inputs
 
 
 def renew_months(spark: SparkSession, place: str) -> list[str]:
     """Compute the months whose inputs have changed since they were written, and return them."""
     inputs = _inputs(spark, place)
-    done = {tuple(mark.split("/")[-3::2]) for mark in matching_paths(spark, f"{place}/portfolios/part=*/slot=*/{INPUTS}*")}
-    stale = {month for month, mark in inputs.items() if (f"part={month}", mark) not in done}
+    done = {month: part.note for month, part in list_parts(spark, f"{place}/portfolios").items()}
+    stale = {month for month, versions in inputs.items() if done.get(month) != versions}
     if not stale:
         return []
     rows = read_parts(spark, f"{place}/first_quotes", MONTH, CLEAN_QUOTE_SCHEMA, _around(stale, EXPIRY_MONTHS))
@@ -96,10 +97,7 @@ def renew_months(spark: SparkSession, place: str) -> list[str]:
         "portfolios": lambda: portfolios.backtest(portfolios.exclude_outliers(read_study_table(spark, place, "straddles", stale))),
     }
     for name, build in stages.items():
-        replace_parts(_entry_month(build()).repartition("part"), f"{place}/{name}", "part", stale)
-    versions = part_versions(spark, f"{place}/portfolios", "part")
-    for month in stale:
-        add_mark(spark, part_folder(f"{place}/portfolios", "part", month, versions[month]), inputs[month])
+        replace_parts(_entry_month(build()).repartition("part"), f"{place}/{name}", "part", stale, inputs)
     return sorted(stale)
 
 

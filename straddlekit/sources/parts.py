@@ -1,62 +1,60 @@
 """Tables in parts, such as months, that are replaced one by one.
 
-Each part has two folders, of which the one with the highest version mark is
-current.  A replacement fills the other one and marks it last.  A stop at any
-point therefore leaves every part readable, and the work can simply be done
-again.  The version of a part tells whoever reads it whether it has changed.
-One replacement at a time may run on a table.
+Each part has two folders.  A replacement fills those that are not current, and
+then a new list of parts names them, all at once.  A stop at any point therefore
+leaves the table as it was, and the work can simply be done again.  The version of
+a part tells whoever reads it whether it has changed.  One replacement at a time
+may run on a table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from straddlekit.sources.sinks import add_mark, matching_paths
+from straddlekit.sources.sinks import matching_paths, read_note, write_note
 
-VERSION = "_version-"
-EMPTY = "_empty"
 
+class Part(NamedTuple):
+    """The current version of a part, whether it has rows, and what its writer noted."""
 
-def part_folder(path: str, by: str, part: str, version: int) -> str:
-    return f"{path}/{by}={part}/slot={version % 2}"
+    version: int
+    filled: bool
+    note: str
 
 
-def _marks(spark: SparkSession, path: str, by: str, name: str) -> dict[str, int]:
-    found: dict[str, int] = {}
-    for mark in matching_paths(spark, f"{path}/{by}=*/slot=*/{name}*"):
-        part, _, version = mark.split("/")[-3:]
-        part = part.removeprefix(f"{by}=")
-        found[part] = max(found.get(part, 0), int(version.removeprefix(name)))
-    return found
+def _lists(spark: SparkSession, path: str) -> list[str]:
+    return sorted(matching_paths(spark, f"{path}/_parts/????????"))
 
 
-def part_versions(spark: SparkSession, path: str, by: str) -> dict[str, int]:
-    """The current version of each part, from 1; parts never written are absent."""
-    return _marks(spark, path, by, VERSION)
+def list_parts(spark: SparkSession, path: str) -> dict[str, Part]:
+    """All parts of the table at ``path``; none before its first replacement."""
+    lists = _lists(spark, path)
+    return {name: Part(*part) for name, part in json.loads(read_note(spark, lists[-1])).items()} if lists else {}
 
 
 def read_parts(spark: SparkSession, path: str, by: str, schema: T.StructType | str, parts: Iterable[str] | None = None) -> DataFrame:
     """The current rows of the given parts, or of all."""
-    versions, empty = part_versions(spark, path, by), _marks(spark, path, by, EMPTY)
-    wanted = versions if parts is None else set(parts) & versions.keys()
-    folders = [part_folder(path, by, p, versions[p]) for p in sorted(wanted) if empty.get(p) != versions[p]]
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*folders)
+    found = list_parts(spark, path)
+    wanted = found.keys() if parts is None else found.keys() & set(parts)
+    folders = [f"{path}/{by}={part}/slot={found[part].version % 2}" for part in sorted(wanted) if found[part].filled]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
-def replace_parts(df: DataFrame, path: str, by: str, parts: Iterable[str]) -> None:
+def replace_parts(df: DataFrame, path: str, by: str, parts: Iterable[str], notes: Mapping[str, str] | None = None) -> None:
     """Replace the given parts by the rows of ``df``, whose column ``by`` names a row's part.
 
     A part without rows becomes empty.  All rows must belong to one of ``parts``.
+    ``notes`` holds a text to keep with each part.
     """
     spark = df.sparkSession
-    versions = part_versions(spark, path, by)
-    following = {part: versions.get(part, 0) + 1 for part in parts}
+    found = list_parts(spark, path)
+    following = {part: found[part].version + 1 if part in found else 1 for part in parts}
     if not following:
         return
     files = lambda: set(matching_paths(spark, f"{path}/{by}=*/slot=*/part-*"))
@@ -70,8 +68,5 @@ def replace_parts(df: DataFrame, path: str, by: str, parts: Iterable[str]) -> No
         .parquet(path)
     )
     filled = {file.split("/")[-3].removeprefix(f"{by}=") for file in files() - before}
-    for part, version in following.items():
-        folder = part_folder(path, by, part, version)
-        if part not in filled:
-            add_mark(spark, folder, f"{EMPTY}{version}")
-        add_mark(spark, folder, f"{VERSION}{version}")
+    found |= {part: Part(version, part in filled, (notes or {}).get(part, "")) for part, version in following.items()}
+    write_note(spark, f"{path}/_parts/{len(_lists(spark, path)) + 1:08d}", json.dumps(found))

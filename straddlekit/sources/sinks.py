@@ -54,6 +54,27 @@ def add_mark(spark: SparkSession, path: str, mark: str) -> None:
     fs.createNewFile(marker)
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Put a small text file at ``path``, at once and whole."""
+    target, fs = _hadoop_path(spark, path)
+    draft = _hadoop_path(spark, f"{path}-{uuid.uuid4().hex}.draft")[0]
+    out = fs.create(draft)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if not fs.rename(draft, target):
+        raise FileExistsError(path)
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text that :func:`write_note` put at ``path``."""
+    p, fs = _hadoop_path(spark, path)
+    note = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(note, "UTF-8")
+    finally:
+        note.close()
+
+
 def file_uris(spark: SparkSession, paths: list[str]) -> dict[str, str]:
     """The files that match ``paths``, by the name that ``_metadata.file_path`` has for them."""
     found = {}

@@ -50,7 +50,7 @@ def test_merging_equals_the_first_quotes_of_all_rows_and_leaves_other_months_alo
 
 
 @pytest.mark.parametrize("merged_before", [False, True])
-def test_a_merge_stopped_before_its_marks_is_repeated(spark, tmp_out, monkeypatch, merged_before):
+def test_a_merge_stopped_before_its_end_is_repeated(spark, tmp_out, monkeypatch, merged_before):
     if merged_before:
         merge_quotes(spark, tmp_out, frame(spark, *EARLY))
     before = picks(read_first_quote_table(spark, tmp_out))
@@ -59,7 +59,7 @@ def test_a_merge_stopped_before_its_marks_is_repeated(spark, tmp_out, monkeypatc
         raise InterruptedError
 
     with monkeypatch.context() as patched:
-        patched.setattr(parts, "add_mark", stop)
+        patched.setattr(parts, "write_note", stop)
         with pytest.raises(InterruptedError):
             merge_quotes(spark, tmp_out, frame(spark, *LATE))
     assert picks(read_first_quote_table(spark, tmp_out)) == before
