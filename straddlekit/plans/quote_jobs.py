@@ -111,9 +111,10 @@ def quote_duplicate_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quote_reshard(spark: SparkSession, base: str) -> DataFrame:
-    """Rewrite the raw quotes as 25 similar files and read them back."""
+    """Rewrite the raw quotes as 25 similar files, each with its own range of dates, and read them back."""
     raw = read_option_quotes(spark, base)
-    path = replace_version(spark, job_dir(spark, "quotes_resharded", base), lambda to: reshard(raw, to, RESHARD_FILES))
+    write = lambda to: reshard(raw, to, RESHARD_FILES, cluster_by=["date", "ticker", "V1"])
+    path = replace_version(spark, job_dir(spark, "quotes_resharded", base), write)
     return spark.read.schema(QUOTE_SCHEMA).parquet(path)
 
 

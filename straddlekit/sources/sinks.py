@@ -9,7 +9,7 @@ rewritten next time) or a complete table -- never a partial or doubled one.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -153,16 +153,24 @@ def replace_and_read(spark: SparkSession, df: DataFrame, place: str) -> DataFram
     return spark.read.parquet(replace_version(spark, place, lambda version: write_table(df, version)))
 
 
-def reshard(df: DataFrame, path: str, files: int = 25) -> None:
+def reshard(df: DataFrame, path: str, files: int = 25, cluster_by: Sequence[str] = ()) -> None:
     """Rewrite ``df`` as exactly ``files`` Parquet files of similar size.
 
-    Round-robin repartitioning spreads rows evenly (and Spark sorts before it,
-    so a retried task produces the same split); one file per partition.  Each
-    file is written by one task, so ``files`` should grow with the table (its
+    With ``cluster_by`` each file holds one range of these columns, in order, so
+    that a filter on them skips most files by their statistics.  The columns
+    together should tell most rows apart, and rows be many more than files.
+    Otherwise rows are dealt out in turn (Spark sorts them before, so a retried
+    task produces the same split).
+
+    Each file is written by one task, so ``files`` should grow with the table (its
     size over a target file size such as 256 MB) for the write to use the
     cluster.
     """
-    df.repartition(files).write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(path)
+    if cluster_by:
+        dealt = df.repartitionByRange(files, *cluster_by).sortWithinPartitions(*cluster_by)
+    else:
+        dealt = df.repartition(files)
+    dealt.write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

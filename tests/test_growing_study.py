@@ -54,7 +54,7 @@ def test_new_files_change_their_own_months_only(spark, inputs, tmp_out, monkeypa
         with pytest.raises(InterruptedError):
             refresh_study(spark, base, out)
     assert refresh_study(spark, base, out) == place
-    months = lambda found: {f.split("part=")[1][:7] for f in found if f"{place.removeprefix('file:')}/straddles/" in f}
+    months = lambda found: {f.split("part=")[1][:7] for f in found if f"{place.removeprefix('file:')}/straddles/part=" in f}
     changed, every = months(files(out) - before), months(before)
     assert "2023-10" in changed and min(changed) >= "2023-08" and len(every) > 30
     want = straddles_of(*inputs)

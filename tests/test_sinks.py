@@ -1,7 +1,9 @@
 import datetime as dt
 import os
 
-from straddlekit.sources import sinks
+import pyarrow.parquet as pq
+
+from straddlekit.sources import read_option_quotes, sinks
 from straddlekit.sources.sinks import data_files, is_complete, read_csv, reshard, write_csv
 from straddlekit.sources.tables import CLEAN_QUOTE_SCHEMA
 
@@ -43,6 +45,22 @@ def test_reshard_writes_exactly_the_requested_files(spark, tmp_out):
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
 
 
+def test_clustered_files_are_skipped_by_a_filter(spark, data_root, tmp_out):
+    quotes = read_option_quotes(spark, os.path.join(data_root, "sf0.001"))
+    reshard(quotes, tmp_out, 25, cluster_by=["date", "ticker", "V1"])
+    ranges, rows = [], []
+    for name, _ in data_files(spark, tmp_out):
+        footer = pq.ParquetFile(os.path.join(tmp_out, name)).metadata
+        column = footer.schema.names.index("date")
+        stats = [footer.row_group(g).column(column).statistics for g in range(footer.num_row_groups)]
+        ranges.append((min(s.min for s in stats), max(s.max for s in stats)))
+        rows.append(footer.num_rows)
+    month = [low <= dt.date(2020, 3, 31) and high >= dt.date(2020, 3, 1) for low, high in ranges]
+    assert len(ranges) == 25 and max(rows) < 2 * min(rows) and 1 <= sum(month) <= 2
+    back = spark.read.schema(quotes.schema).parquet(tmp_out)
+    assert back.exceptAll(quotes).count() == 0 and quotes.exceptAll(back).count() == 0
+
+
 def test_a_replaced_table_keeps_one_older_version(spark, tmp_out):
     place = os.path.join(tmp_out, "numbers")
     tables = [sinks.replace_and_read(spark, spark.range(n), place) for n in (1, 2, 3)]
