@@ -4,9 +4,9 @@ A window over a whole series puts the series in one task, which is fatal when
 one key (for example a missing ticker shared by many securities) holds a large
 share of all rows.  :func:`rolling_stddev` cuts each series into blocks:
 
-1. count the rows of each *chunk* (rows of a series sharing the first ordering
-   column, e.g. one trading day) and sum the counts up to a starting number per
-   chunk; this table has one row per series and day, even for a hot series;
+1. count the rows of each *chunk* (rows of a series sharing the month, or else the
+   value, of the first ordering column) and sum the counts up to a starting number
+   per chunk; this table has one row per series and month, even for a hot series;
 2. number the rows within their chunks, and from that number tell their block;
 3. copy the last ``width - 1`` rows of each block into the next one, and run the
    plain sliding frame per block.
@@ -18,10 +18,9 @@ window form, kept to test against.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BLOCK_ROWS = 4096
 
@@ -43,26 +42,22 @@ def rolling_stddev(
     order rows uniquely within a series; its first column forms the chunks.
     """
     rows = max(block_rows, width)
-    chunk = [*keys, order[0]]
-    before = Window.partitionBy(*keys).orderBy(order[0]).rowsBetween(Window.unboundedPreceding, -1)
-    names = [f"__chunk{i}" for i in range(len(chunk))]
+    first = F.trunc(order[0], "month") if df.schema[order[0]].dataType == T.DateType() else F.col(order[0])
+    # Structs are never NULL and equal where their fields are, so the join and the windows share a shuffle.
+    keyed = df.withColumns({"__series": F.struct(F.lit(0), *keys), "__chunk": F.struct(first.alias("first"))})
+    chunk = ["__series", "__chunk"]
+    before = Window.partitionBy("__series").orderBy("__chunk").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
-        df.groupBy(*chunk)
+        keyed.groupBy(*chunk)
         .agg(F.count(F.lit(1)).alias("__rows"))
-        .select(
-            *[F.col(c).alias(n) for c, n in zip(chunk, names)],
-            F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__start"),
-        )
+        .select(*chunk, F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__start"))
     )
-    same_chunk = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(n)) for c, n in zip(chunk, names)])
     within = Window.partitionBy(*chunk).orderBy(*order)
-    numbered = df.join(starts, same_chunk).select(
-        *df.columns, (F.col("__start") + F.row_number().over(within) - 1).alias("__at")
-    )
+    numbered = keyed.join(starts, chunk).withColumn("__at", F.col("__start") + F.row_number().over(within) - 1)
 
     own = F.floor(F.col("__at") / rows)
     blocks = F.when(F.col("__at") % rows > rows - width, F.array(own, own + 1)).otherwise(F.array(own))
-    frame = Window.partitionBy(*keys, "__block").orderBy("__at").rowsBetween(1 - width, 0)
+    frame = Window.partitionBy("__series", "__block").orderBy("__at").rowsBetween(1 - width, 0)
     v = F.col(value).cast("double")
     return (
         numbered.withColumn("__block", F.explode(blocks))

@@ -1,6 +1,7 @@
 import datetime as dt
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,7 +78,19 @@ def test_a_large_early_return_leaves_later_values_exact(spark, block_rows):
 def test_a_hot_series_is_spread_over_tasks(spark):
     out = rolling_stddev(series(spark, [0.1] * 400, key=None), ["k"], ["d", "p"], "v", 3, "sd", block_rows=20)
     plan = out._jdf.queryExecution().executedPlan().toString()
-    assert "hashpartitioning(k#" in plan and "__block" in plan.split("hashpartitioning(k#", 1)[1]
+    assert re.search(r"hashpartitioning\(__series#\d+, __chunk#", plan) and re.search(r"hashpartitioning\(__series#\d+, __block#", plan)
+
+
+def test_rows_are_shuffled_twice(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = rolling_stddev(series(spark, [0.1] * 400, key=None), ["k"], ["d", "p"], "v", 3, "sd")
+        plan = out._jdf.queryExecution().executedPlan()
+        rows = [e for e in re.findall(r"Exchange hashpartitioning.*\n.*", plan.toString()) if re.search(r"\bv#", e)]
+        assert "SortMergeJoin" in plan.toString() and len(rows) == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
 def test_rows_without_a_ticker_can_be_left_out(spark):
