@@ -18,11 +18,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from straddlekit.llm.encoder import WordEncoder, encoder
+from straddlekit.llm.encoder import WordEncoder, encoder, slices
 
 WINDOW = 16
 CUT_BITS = 9
-MOST_CHUNKS = 200_000
+KEPT_BYTES = 16 << 20
 FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -50,17 +50,18 @@ def cut_points(raw: bytes) -> np.ndarray:
 
 
 class ChunkEncoder:
-    """Encodes texts chunk by chunk and keeps up to 200,000 chunks for later texts."""
+    """Encodes texts chunk by chunk; chunks are kept for later texts until they hold 16 MB."""
 
     def __init__(self, words: WordEncoder):
         self.words = words
         self.known: dict[bytes, Chunk] = {}
+        self.kept = 0
 
     def _learn(self, chunks: set[bytes]) -> None:
-        new, middles = list(chunks - self.known.keys()), []
-        if len(self.known) > MOST_CHUNKS:
-            self.known, new = {}, list(chunks)
-        edges = []
+        if self.kept > KEPT_BYTES:
+            self.known, self.kept = {}, 0
+        new = list(chunks - self.known.keys())
+        edges, middles = [], []
         for chunk in new:
             head, *rest = chunk.decode().replace("\n", " ").split(" ", 1)
             middle, _, tail = rest[0].rpartition(" ") if rest else ("", "", None)
@@ -69,6 +70,7 @@ class ChunkEncoder:
         ids = self.words.encode(pa.array(middles, pa.string()))
         for chunk, (head, tail), found in zip(new, edges, ids):
             self.known[chunk] = Chunk(head, found.tobytes(), tail)
+            self.kept += len(chunk) + found.nbytes
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text; null is empty."""
@@ -109,8 +111,8 @@ def _map_texts(docs: DataFrame, path: str, columns: str, describe: Callable) ->
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks, tokens, numerals = _worker(path)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for at, end in slices(batch.column("text")):
+                part = batch.slice(at, end - at)
                 found = list(chunks.encode(part.column("text").to_pylist()))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *describe(found, tokens, numerals)], names)
 

@@ -19,16 +19,30 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# How the tokenizer splits a lower-case ASCII word.
-PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ \t-\ra-z0-9]+")
+# How the tokenizer splits a lower-case word of ASCII characters and these Western European letters.
+LETTERS = "a-zß-öø-ÿ"
+PIECES = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[0-9]|[^ \t-\r0-9{LETTERS}]+")
+WESTERN = re.compile(r"[\0-\x7fÀ-ÖØ-öø-ÿ]*")
 MOST_KNOWN = 300_000
 SLICE_BYTES = 4 << 20
+# Pieces of letters go through the library as one text of so many words.
+GROUP = 300
 # The library's result for a piece takes far more memory than the ids taken from it.
 BATCH = 2_000
 # Spark runs a task for each core, so threads of the library would only get in their way.
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 
+def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """First and last row of runs of texts that hold about 4 MB; a longer text is a run of its own."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = 0
+    while at < len(texts):
+        end = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + SLICE_BYTES)))
+        yield at, end
+        at = end
+
+
 class Recent:
     """Values by key, of which the latest 300,000 to 600,000 are kept."""
 
@@ -55,27 +69,40 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.pieces = Recent()
+        # The vocabulary marks the tokens that end a word.
+        suffix = self.tokenizer.model.end_of_word_suffix
+        names = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self.ends_word = np.array([bool(suffix) and (name or "").endswith(suffix) for name in names])
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode pieces and keep their ids."""
+        groups, rest = [], pieces
+        if self.ends_word.any():
+            groups = list(batched([p for p in pieces if p.isalpha() and WESTERN.fullmatch(p) and p.islower()], GROUP))
+            grouped = set(chain.from_iterable(groups))
+            rest = [p for p in pieces if p not in grouped]
+        for group in groups:
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(group)], add_special_tokens=False)[0].ids, np.uint32)
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            raw = ids.tobytes()
+            self.pieces.new.update(zip(group, [raw[a:b] for a, b in zip([0, *ends], ends)], strict=True))
+        for some in batched(rest, BATCH):
+            for piece, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.pieces.new[piece] = array("I", found.ids).tobytes()
 
     def words(self, words: list[str]) -> list[bytes]:
         """The ids of each word as 32-bit numbers; a word holds no space or line break."""
         # Special tokens are matched before lowering, and accents may combine differently after it.
-        split = [PIECES.findall(w.lower()) if w.isascii() and "<|" not in w else [w] for w in words]
-        new = self.pieces.missing(chain.from_iterable(split))
-        for some in batched(new, BATCH):
-            for piece, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.pieces.new[piece] = array("I", found.ids).tobytes()
+        split = [PIECES.findall(w.lower()) if WESTERN.fullmatch(w) and "<|" not in w else [w] for w in words]
+        self._learn(self.pieces.missing(chain.from_iterable(split)))
         ids = iter(self.pieces.get(chain.from_iterable(split)))
         return [next(ids) if len(parts) == 1 else b"".join(islice(ids, len(parts))) for parts in split]
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; null is empty."""
         texts = pc.fill_null(texts, "")
-        sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
-        at = 0
-        while at < len(texts):
-            end = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + SLICE_BYTES)))
+        for at, end in slices(texts):
             yield from self._encode_slice(texts.slice(at, end - at))
-            at = end
 
     def _encode_slice(self, texts: pa.Array) -> list[np.ndarray]:
         split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
