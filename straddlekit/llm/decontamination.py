@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from straddlekit.llm.prints import Prints
+from straddlekit.llm.stages import unused_name
 
 BUCKET_BITS = 14
 BUCKETS = 1 << BUCKET_BITS
@@ -283,6 +284,7 @@ def find_leaks(
     searched 20,000 items at a time.
     """
     docs = docs.drop("leaks")
+    extra = unused_name(docs, "found")
     kind = ArrayType(benchmark.schema["item_id"].dataType)
     rows = benchmark.select("item_id", "text").toLocalIterator()
     result = docs.withColumn("leaks", F.array().cast(kind))
@@ -296,9 +298,9 @@ def find_leaks(
             for batch in batches:
                 leaks = [_search(words, space, items, cosine, share, answer) for words in _by_text(batch.column("text"))]
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pa.array(leaks, batch.schema.field("leaks").type)], [*batch.schema.names, "_found"]
+                    [*batch.columns, pa.array(leaks, batch.schema.field("leaks").type)], [*batch.schema.names, extra]
                 )
 
-        found = result.mapInArrow(search, StructType([*result.schema.fields, StructField("_found", kind)]))
-        result = found.withColumn("leaks", F.concat("leaks", "_found")).drop("_found")
+        found = result.mapInArrow(search, StructType([*result.schema.fields, StructField(extra, kind)]))
+        result = found.withColumn("leaks", F.concat("leaks", extra)).drop(extra)
     return result

@@ -14,11 +14,12 @@ single lines are all there is to count.
 from __future__ import annotations
 
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from straddlekit.llm.stages import row_key
+from straddlekit.llm.stages import row_key, unused_name
 
 # Scripts that put no spaces between words: a Han or kana letter counts as a word, and so do four letters of Thai, Lao, Burmese or Khmer.
 HAN = r"\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\x{20000}-\x{3ffff}"
@@ -107,28 +108,31 @@ def repeated_runs(docs: DataFrame, least_words: int, many: int) -> DataFrame:
     return merged.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("runs"))
 
 
-def drop_repeated_lines(docs: DataFrame, least_words: int = 25, many: int = 20) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, least_words: int = 25, many: int = 20, share: float = 0.002) -> DataFrame:
     """``docs`` with ``text`` rid of repeated runs of lines, and ``removed_lines``.
 
     A run of whole lines with ``least_words`` words or more is removed wherever
     the same lines occurred earlier: in a document with a smaller ``doc_id``
     (null first), or further up.  Blank lines do not interrupt a run.  Shorter
-    lines are removed in the same way if ``many`` documents or more have them.
+    lines are removed in the same way if a ``share`` of all rows have them, and
+    ``many`` documents at least, so a growing corpus keeps its ordinary lines.
     Rarer ones stay, and so do short lines without a letter or digit, such as
     closing brackets, and texts that are null or empty.  Rows that repeat both
     ``doc_id`` and ``text`` are one document and fare alike.  Other columns
     stay, except that a column ``removed_lines`` is replaced.
     """
-    keyed = docs.drop("removed_lines").withColumn("_key", row_key())
-    runs = repeated_runs(keyed.select("doc_id", "text", F.col("_key").alias("key")), least_words, many)
-    joined = keyed.join(runs.toDF("_key", "_runs"), "_key", "left")
+    key, found = unused_name(docs, "key"), unused_name(docs, "runs")
+    keyed = docs.drop("removed_lines").withColumn(key, row_key())
+    many = max(many, ceil(share * docs.count()))
+    runs = repeated_runs(keyed.select("doc_id", "text", F.col(key).alias("key")), least_words, many)
+    joined = keyed.join(runs.toDF(key, found), key, "left")
     lines = F.split("text", "\n", -1)
-    end_of = lambda i: F.when(i > 0, F.get(F.col("_runs"), i - 1)["last"] + 1).otherwise(F.lit(0))
-    start_of = lambda i: F.coalesce(F.get(F.col("_runs"), i)["first"], F.size(lines))
-    kept = F.transform(F.sequence(F.lit(0), F.size("_runs")), lambda i: F.slice(lines, end_of(i) + 1, start_of(i) - end_of(i)))
-    removed = F.aggregate("_runs", F.lit(0), lambda n, run: n + run["last"] - run["first"] + 1)
+    end_of = lambda i: F.when(i > 0, F.get(F.col(found), i - 1)["last"] + 1).otherwise(F.lit(0))
+    start_of = lambda i: F.coalesce(F.get(F.col(found), i)["first"], F.size(lines))
+    kept = F.transform(F.sequence(F.lit(0), F.size(found)), lambda i: F.slice(lines, end_of(i) + 1, start_of(i) - end_of(i)))
+    removed = F.aggregate(found, F.lit(0), lambda n, run: n + run["last"] - run["first"] + 1)
     columns = [
-        F.when(F.col("_runs").isNull(), F.col("text")).otherwise(F.array_join(F.flatten(kept), "\n")).alias("text") if c == "text" else F.col(c)
+        F.when(F.col(found).isNull(), F.col("text")).otherwise(F.array_join(F.flatten(kept), "\n")).alias("text") if c == "text" else F.col(c)
         for c in docs.columns
         if c != "removed_lines"
     ]

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from straddlekit.llm.components import components
-from straddlekit.llm.stages import document_number
+from straddlekit.llm.stages import document_number, row_key, unused_name
 from straddlekit.session import written
 
 SEED = 42
@@ -151,10 +151,12 @@ def near_copies(docs: DataFrame, words: int = 3, radius: int = 3) -> DataFrame:
 def drop_near_copies(docs: DataFrame, words: int = 3, radius: int = 3) -> DataFrame:
     """``docs`` with one document of each group of near copies, the one with the smallest ``doc_id``.
 
-    Rows that share a ``doc_id`` are one document, of which one row stays.  A
-    document without ``doc_id`` comes before those that have one.
+    Rows that repeat both ``doc_id`` and ``text`` are one document, of which one
+    row stays.  Rows that share only the ``doc_id`` are documents of their own.
+    A document without ``doc_id`` comes before those that have one.
     """
-    docs = docs.withColumn("_number", document_number())
-    groups = near_copies(docs.select(F.col("_number").alias("doc_id"), "text"), words, radius)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_number"))
-    return docs.join(kept, "_number", "left_semi").dropDuplicates(["_number"]).drop("_number")
+    name = unused_name(docs, "place")
+    docs = docs.withColumn(name, F.struct(document_number().alias("number"), row_key().alias("key")))
+    groups = near_copies(docs.select(F.col(name).alias("doc_id"), "text"), words, radius)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias(name))
+    return docs.join(kept, name, "left_semi").dropDuplicates([name]).drop(name)

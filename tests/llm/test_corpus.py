@@ -80,6 +80,30 @@ def test_short_lines_go_once_many_documents_share_them(spark):
     assert found == {i: t.replace("\nAll rights reserved.", "") if i else t for i, t in enumerate(texts)}
 
 
+def test_a_line_is_common_by_its_share_of_documents(spark):
+    def removed(size):
+        texts = [f"{prose(8, 7000 + i)}" + "\nFrequent line." * (i % 4 == 0) + "\nSeldom line." * (i % 10 == 0) for i in range(size)]
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+        return lines.drop_repeated_lines(docs, share=0.2).selectExpr("sum(removed_lines)").first()[0]
+
+    assert [removed(size) for size in (100, 400)] == [24, 99]
+
+
+def test_columns_of_any_name_stay(spark):
+    names = ["key", "runs", "place", "found", "_key", "_number", "_found"]
+    docs = spark.createDataFrame([(i, prose(40, 60 + i), *[f"{n}{i}" for n in names]) for i in range(2)], ["doc_id", "text", *names])
+    benchmark = spark.createDataFrame([(1, prose(20, 70))], "item_id int, text string")
+    for result in (lines.drop_repeated_lines(docs), simhash.drop_near_copies(docs), decontamination.find_leaks(docs, benchmark)):
+        assert sorted(result.select(docs.columns).collect()) == sorted(docs.collect())
+
+
+def test_documents_that_share_only_an_id_stay(spark):
+    texts = [prose(40, 80), prose(40, 81), prose(40, 80)]
+    docs = spark.createDataFrame([(1, t) for t in texts] + [(None, prose(40, 82)), (2, texts[1])], "doc_id int, text string")
+    found = [(r["doc_id"], r["text"]) for r in simhash.drop_near_copies(docs).collect()]
+    assert sorted(found, key=str) == sorted([(1, texts[0]), (1, texts[1]), (None, prose(40, 82))], key=str)
+
+
 def test_long_lines_without_spaces_are_removed(spark):
     texts = ["".join(chr(start + i * 7 % 40) for i in range(length)) for start, length in ((0x4E00, 30), (0x0E01, 120), (0x4E00, 20))]
     docs = spark.createDataFrame([(i, f"{i}\n{t}") for i, t in enumerate(texts + texts)], "doc_id int, text string")
@@ -150,7 +174,7 @@ def test_short_items_of_a_large_benchmark_are_found(spark):
 def test_encoding_equals_the_library_and_files_read_back(spark, docs, rows, tmp_out):
     path = chunks.tokenizer_path()
     library = Tokenizer.from_file(path)
-    odd = ["H̱ don't I'LL 42 ...!! <|endoftext|>X y\tz", "\x1ca b"]
+    odd = ["H̱ don't I'LL 42 ...!! <|endoftext|>X y\tz", "\x1ca b", "Çà ÉTÉ,naïve! STRAßE ẞ µm ªº ½x e\u0301t × ÿŸ İi's l'été's"]
     texts = dict(rows) | {90 + i: t for i, t in enumerate(odd)}
     docs = spark.createDataFrame(list(texts.items()), "doc_id int, text string")
     want = {i: library.encode(t or "", add_special_tokens=False).ids for i, t in texts.items()}
