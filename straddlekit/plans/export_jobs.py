@@ -45,13 +45,13 @@ def _legs(raw_quotes: DataFrame, raw_stock: DataFrame) -> tuple[DataFrame, DataF
     return straddles.option_legs(first, weekly), weekly, prepared
 
 
-def _study_straddles(raw_quotes: DataFrame, raw_stock: DataFrame) -> DataFrame:
+def study_straddles(raw_quotes: DataFrame, raw_stock: DataFrame) -> DataFrame:
     return portfolios.exclude_outliers(straddles.straddles(_legs(raw_quotes, raw_stock)[0]))
 
 
 def export_strategy(spark: SparkSession, base: str) -> DataFrame:
     """The monthly long-short strategy from the quote and stock exports; date, value and return are saved."""
-    pairs = _study_straddles(quote_export_import(spark, base), stock_export_import(spark, base))
+    pairs = study_straddles(quote_export_import(spark, base), stock_export_import(spark, base))
     full = replace_and_read(spark, portfolios.long_short(portfolios.backtest(pairs)), job_dir(spark, "export_strategy_full", base))
     replace_and_read(spark, full.select("date", "value", "return"), job_dir(spark, "export_strategy", base))
     return full
@@ -95,8 +95,8 @@ def robustness_study(spark: SparkSession, base: str) -> DataFrame:
     costs.
     """
     raw_quotes, raw_stock = quote_export_import(spark, base), stock_export_import(spark, base)
-    pairs = cut_lineage(spark, _study_straddles(raw_quotes, raw_stock))
-    known = _study_straddles(raw_quotes.where("ticker is not null"), raw_stock.where("TICKER is not null"))
+    pairs = cut_lineage(spark, study_straddles(raw_quotes, raw_stock))
+    known = study_straddles(raw_quotes.where("ticker is not null"), raw_stock.where("TICKER is not null"))
     net = pairs.withColumn("net_signal", F.col("signal_rel") * (1.0 - ratio("spread", "mid")))
     monthly = portfolios.backtest(pairs)
     variants = {
