@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from straddlekit.functions.nulls import ratio
 from straddlekit.functions.stats import t_two_sided_p
 from straddlekit.operators.portfolios import PORTFOLIO_SIZE
+from straddlekit.operators.regression import plane_fits
 
 TERMS = ["intercept", "signal_rel", "cost"]
-# Below this share of the product of both variances their determinant is rounding noise.
-COLLINEAR = 1e-10
 RUNS = 20_000
 SAME = 1e-9
 
@@ -34,20 +33,12 @@ def monthly_premiums(pairs: DataFrame, least: int = 4) -> DataFrame:
     rows = pairs.select(
         "year", "month", ratio(F.col("payoff") - F.col("mid"), "mid").alias("y"), F.col("signal_rel").alias("s"), ratio("spread", "mid").alias("c")
     ).dropna(subset=["y", "s", "c"])
-    sums = rows.groupBy("year", "month").agg(
+    moments = rows.groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("straddles"),
-        *[F.avg(v).alias(f"mean_{v}") for v in "ysc"],
+        *[F.avg(v).alias(v) for v in "ysc"],
         *[F.covar_pop(a, b).alias(a + b) for a, b in ("ss", "cc", "sc", "sy", "cy")],
     )
-    unique = F.col("ss") * F.col("cc") - F.col("sc") * F.col("sc")
-    fits = sums.where((F.col("straddles") >= least) & (unique > COLLINEAR * F.col("ss") * F.col("cc"))).withColumns(
-        {
-            "signal_rel": (F.col("cc") * F.col("sy") - F.col("sc") * F.col("cy")) / unique,
-            "cost": (F.col("ss") * F.col("cy") - F.col("sc") * F.col("sy")) / unique,
-        }
-    )
-    intercept = F.col("mean_y") - F.col("signal_rel") * F.col("mean_s") - F.col("cost") * F.col("mean_c")
-    return fits.select("year", "month", "straddles", intercept.alias("intercept"), "signal_rel", "cost")
+    return plane_fits(moments.where(F.col("straddles") >= least), "y", "s", "c", TERMS).select("year", "month", "straddles", *TERMS)
 
 
 def average_premiums(monthly: DataFrame) -> DataFrame:

@@ -121,6 +121,20 @@ def factor_regressions(obs: DataFrame, keys: list[str] | None = None) -> DataFra
     return null_safe_join(fits, quart, keys, "left").select(*extra, *REGRESSION_COLUMNS)
 
 
+def plane_fits(moments: DataFrame, y: str, a: str, b: str, names: list[str]) -> DataFrame:
+    """Add the coefficients of ``y = intercept + a + b`` under ``names``, from means and covariances.
+
+    ``moments`` holds the means as ``y, a, b`` and the covariances as ``aa, bb,
+    ab, ay, by``, with one-letter names.  Rows without a unique solution go.
+    """
+    aa, bb, ab, ay, by = (F.col(c) for c in (a + a, b + b, a + b, a + y, b + y))
+    unique = aa * bb - ab * ab
+    # What is smaller against the means or both variances is rounding noise.
+    varied = (aa > 1e-12 * F.col(a) * F.col(a)) & (bb > 1e-12 * F.col(b) * F.col(b))
+    solved = moments.where(varied & (unique > 1e-10 * aa * bb)).withColumns({names[1]: (bb * ay - ab * by) / unique, names[2]: (aa * by - ab * ay) / unique})
+    return solved.withColumn(names[0], F.col(y) - F.col(names[1]) * F.col(a) - F.col(names[2]) * F.col(b))
+
+
 def regression_table(fits: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Two rows per model (slope term, ``constant``) with stars and fit statistics."""
     keys = keys or []

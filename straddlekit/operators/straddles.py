@@ -79,8 +79,13 @@ def candidate_legs(first: DataFrame, weekly: DataFrame, band: tuple[float, float
 
 def priced_contracts(first: DataFrame, weekly: DataFrame) -> DataFrame:
     """Contracts priced at entry and expiry, with volatility signals and moneyness."""
+    return with_signals(attach_prices(first, weekly))
+
+
+def with_signals(priced: DataFrame) -> DataFrame:
+    """Signals and moneyness of contracts that have both prices and both volatilities."""
     call, put = F.col("cp_flag") == "C", F.col("cp_flag") == "P"
-    priced = attach_prices(first, weekly).withColumns(
+    priced = priced.withColumns(
         {"strike": F.col("strike_price") / 1000.0, "imp_vola": F.col("impl_volatility")}
     )
     complete = priced.filter(
@@ -98,13 +103,18 @@ def priced_contracts(first: DataFrame, weekly: DataFrame) -> DataFrame:
 
 
 def option_legs(first: DataFrame, weekly: DataFrame, band: tuple[float, float] = MONEYNESS_BAND) -> DataFrame:
-    """The closest at-the-money call and put per ticker and month, with payoff.
+    """The closest at-the-money call and put per ticker and month, with payoff; see :func:`closest_legs`."""
+    return closest_legs(candidate_legs(first, weekly, band))
+
+
+def closest_legs(candidates: DataFrame) -> DataFrame:
+    """One call and one put per ticker and month from contracts inside the band, with payoff.
 
     Per ticker (NULL is one group), option type and year-month of the quote
     date, the contract with the smallest |moneyness - 1| wins, ties to the
     smaller ``optionid``.  Payoff at expiry is floored at zero.
     """
-    cand = candidate_legs(first, weekly, band).withColumns(
+    cand = candidates.withColumns(
         {"__y": F.year("date"), "__m": F.month("date"), "__dist": F.abs(F.col("moneyness") - 1.0)}
     )
     cols = [c for c in LEG_COLUMNS if c != "payoff"]
