@@ -97,7 +97,7 @@ def renew_months(spark: SparkSession, place: str) -> list[str]:
         "portfolios": lambda: portfolios.backtest(portfolios.exclude_outliers(read_study_table(spark, place, "straddles", stale))),
     }
     for name, build in stages.items():
-        replace_parts(_entry_month(build()).repartition("part"), f"{place}/{name}", "part", stale, inputs)
+        replace_parts(_entry_month(build()), f"{place}/{name}", "part", stale, inputs)
     return sorted(stale)
 
 

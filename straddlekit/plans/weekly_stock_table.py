@@ -71,7 +71,7 @@ def merge_stock(
     touched = [str(r[0]) for r in rows.select(bucket).distinct().collect()]
     if not touched:
         return
-    rows.withColumn("bucket", bucket).write.mode("append").partitionBy("bucket").parquet(f"{path}/daily")
+    rows.withColumn("bucket", bucket).hint("rebalance", F.col("bucket")).write.mode("append").partitionBy("bucket").parquet(f"{path}/daily")
 
     recent = read_parts(spark, f"{path}/recent", "bucket", DAILY_SCHEMA, touched)
     known = recent.groupBy("ticker").agg(_own_week(F.max("date")).alias("since"))

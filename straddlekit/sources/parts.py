@@ -50,6 +50,8 @@ def replace_parts(df: DataFrame, path: str, by: str, parts: Iterable[str], notes
     """Replace the given parts by the rows of ``df``, whose column ``by`` names a row's part.
 
     A part without rows becomes empty.  All rows must belong to one of ``parts``.
+    Each part's rows are brought together first, so that it gets few files however
+    many tasks computed it.
     ``notes`` holds a text to keep with each part.
     """
     spark = df.sparkSession
@@ -62,6 +64,7 @@ def replace_parts(df: DataFrame, path: str, by: str, parts: Iterable[str], notes
     slot = F.col(by).isin([part for part, version in following.items() if version % 2]).cast("int")
     (
         df.withColumn("slot", slot)
+        .hint("rebalance", F.col(by))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(by, "slot")

@@ -14,6 +14,9 @@ batch job over all files that landed.
   table (:mod:`straddlekit.plans.weekly_stock_table`), which keeps the rows that
   the next days need and goes back in history for late rows only.  A batch that
   failed half-way is repaired by its replay.
+
+A micro-batch whose rows come from all dates touches the whole table, however few
+its rows.  Such a backlog should land in files of 100 MB or so, many to a batch.
 """
 
 from __future__ import annotations
