@@ -43,8 +43,10 @@ def attach_prices(first: DataFrame, weekly: DataFrame) -> DataFrame:
 
     Both lookups match ticker (NULL-safe), calendar year and week bucket, of
     the quote date and of the expiry date respectively.  Contracts without
-    both prices drop out, so Catalyst plans both joins as inner joins.
+    both prices drop out, so Catalyst plans both joins as inner joins.  The weekly
+    table grows with the number of stocks, so it is never sent whole to every task.
     """
+    weekly = weekly.hint("merge")
     q = first.withColumns(
         {
             "__yd": F.year("date"), "__wd": week_bucket("date"),
@@ -186,9 +188,10 @@ def payoff_return_gaps(legs: DataFrame, weekly: DataFrame, prepared: DataFrame)
     leave unexplained: near 0 as a rule, -0.5 after a two-for-one split.
     ``prepared`` holds the daily rows (see :func:`straddlekit.operators.equity.prepared_equity`).
     Rows without a ticker are one series.  Returns are compounded per ticker and
-    day first, so a busy series joins one row a day.
+    day first, so a busy series joins one row a day.  All tables here grow with the
+    number of stocks, so none is sent whole to every task.
     """
-    days = weekly.select("ticker", "year", "week", F.col("date").alias("__day"))
+    days = weekly.hint("merge").select("ticker", "year", "week", F.col("date").alias("__day"))
     dated = legs.select("optionid", "ticker", "date", "exdate", "price", "ex_price")
     for column, out in (("date", "price_date"), ("exdate", "ex_date")):
         dated = dated.withColumns({"year": F.year(column), "week": week_bucket(column)})
@@ -201,8 +204,8 @@ def payoff_return_gaps(legs: DataFrame, weekly: DataFrame, prepared: DataFrame)
         .withColumn("date", F.explode(F.sequence(F.date_add("price_date", 1), "ex_date")))
     )
     span = ["ticker", "price_date", "ex_date"]
-    growth = null_safe_join(spans, daily, ["ticker", "date"], "inner").groupBy(*span).agg(F.product("__growth").alias("__g"))
-    out = null_safe_join(dated.drop("year", "week"), growth, span, "left").select(
+    growth = null_safe_join(spans, daily.hint("merge"), ["ticker", "date"], "inner").groupBy(*span).agg(F.product("__growth").alias("__g"))
+    out = null_safe_join(dated.drop("year", "week"), growth.hint("merge"), span, "left").select(
         "optionid", "ticker", "price_date", "ex_date",
         ratio("ex_price", "price").alias("price_change"), F.coalesce("__g", F.lit(1.0)).alias("growth"),
     )

@@ -58,6 +58,12 @@ def test_a_split_shows_as_a_gap(spark):
     assert (row["price_change"], row["growth"], row["gap"]) == pytest.approx((0.55, 1.1, -0.5))
 
 
+def test_stock_history_is_not_sent_whole_to_every_task(spark):
+    rows = spark.range(3).selectExpr("id optionid", "string(id) ticker", "date'2021-01-05' date", "date'2021-01-20' exdate", "100D price", "55D ex_price", "0.1D return", "2021 year", "int(id) week")
+    plan = straddles.payoff_return_gaps(rows, rows, rows)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_loadings_match_least_squares(spark):
     rng = np.random.default_rng(2)
     months = [(2020 + i // 12, i % 12 + 1) for i in range(20)]
