@@ -26,6 +26,13 @@ def test_short_window_exact_values(spark):
     assert got[3] == pytest.approx(0.030551, abs=1e-6)
 
 
+def test_a_series_is_not_sent_whole_to_every_task(spark):
+    rows = spark.range(3).selectExpr("string(id) k", "date_add(date'2021-01-01', int(id)) d", "1L p", "double(id) v")
+    out = rolling_stddev(rows, ["k"], ["d", "p"], "v", 2, "sd")
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_alternating_returns_annualized(spark):
     df = series(spark, [0.01 if i % 2 == 0 else -0.01 for i in range(250)])
     out = rolling_stddev(df, ["k"], ["d", "p"], "v", 250, "sd").orderBy("d").collect()
