@@ -66,3 +66,11 @@ def test_a_merge_stopped_before_its_end_is_repeated(spark, tmp_out, monkeypatch,
     merge_quotes(spark, tmp_out, frame(spark, *LATE))
     rows = [*EARLY, *LATE] if merged_before else LATE
     assert picks(read_first_quote_table(spark, tmp_out)) == picks(quotes.first_quotes(quotes.clean_quotes(frame(spark, *rows))))
+
+
+def test_a_month_has_one_file_however_many_tasks_merge_it(spark, tmp_out):
+    rows = [quote(v, v, dt.date(2021, 3, 8), (MARCH, APRIL)[v % 2]) for v in range(200)]
+    merge_quotes(spark, tmp_out, frame(spark, *rows).repartition(8))
+    merge_quotes(spark, tmp_out, frame(spark, *rows[:50]).repartition(8))
+    for month in ("2021-03", "2021-04"):
+        assert len(files(os.path.join(tmp_out, f"month={month}", "slot=0"))) == 1
