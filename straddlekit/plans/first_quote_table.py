@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from straddlekit.operators.quotes import CLEAN_QUOTE_COLUMNS, clean_quotes, pick_first
-from straddlekit.session import cut_lineage
 from straddlekit.sources.parts import read_parts, replace_parts
 from straddlekit.sources.tables import CLEAN_QUOTE_SCHEMA
 
@@ -42,15 +41,16 @@ def merge_quotes(spark: SparkSession, path: str, batch: DataFrame) -> None:
 
     A contract absent from the table is inserted; a table row is replaced
     when the batch holds an earlier eligible quote (by date, then ``V1``);
-    otherwise it stays.  One merge at a time may run on a table.
+    otherwise it stays.  One merge at a time may run on a table.  The batch is
+    read twice, first for its expiry months alone, and not kept in between.
     """
-    first = lambda df: pick_first(
-        df.withColumn("month", _expiry_month()), ["optionid", "month"], ["date", "V1"], [*CLEAN_QUOTE_COLUMNS, "month"]
-    )
-    incoming = cut_lineage(spark, first(clean_quotes(batch)))
-    # One short text for each expiry month in the batch.
-    months = [row["month"] for row in incoming.select("month").distinct().collect()]
+    liquid = clean_quotes(batch)
+    # One short text for each expiry month in the batch; there are few dates to format.
+    months = [row["month"] for row in liquid.select("exdate").distinct().select(_expiry_month().alias("month")).distinct().collect()]
     if not months:
         return
-    current = read_parts(spark, path, MONTH, CLEAN_QUOTE_SCHEMA, months)
-    replace_parts(first(current.unionByName(incoming.drop("month"))), path, MONTH, months)
+    rows = read_parts(spark, path, MONTH, CLEAN_QUOTE_SCHEMA, months).unionByName(liquid)
+    first = pick_first(
+        rows.withColumn("_month", F.trunc("exdate", "month")), ["optionid", "_month"], ["date", "V1"], CLEAN_QUOTE_COLUMNS
+    )
+    replace_parts(first.withColumn("month", _expiry_month()), path, MONTH, months)
