@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from straddlekit.llm.encoder import slices
 from straddlekit.llm.prints import Prints
 from straddlekit.llm.stages import document_number
 from straddlekit.session import written
@@ -26,6 +27,9 @@ LENGTH = 100
 GRAM = 32
 SPREAD = LENGTH - GRAM + 1
 RANGE_BYTES = 16 << 20
+# A task deals out its index once it holds so many entries and copies, at most 25 MB.
+MOST_HELD = 1_000_000
+WINDOW_BYTES = 1 << 20
 
 # A stretch of windows of LENGTH bytes that begin at start, start + 1, ..., start + more.
 ENTRY = np.dtype([("print", "<u8"), ("anchor", "<u4"), ("doc", "<i8"), ("start", "<u4"), ("more", "<u1")])
@@ -75,6 +79,19 @@ def covered_spans(rows: np.ndarray) -> np.ndarray:
     return spans
 
 
+def united(spans: np.ndarray) -> np.ndarray:
+    """The same bytes in as few spans as possible: those that overlap or touch become one."""
+    if not len(spans):
+        return spans
+    spans = spans[np.lexsort((spans["start"], spans["doc"]))]
+    text = np.cumsum(np.concatenate(([0], spans["doc"][1:] != spans["doc"][:-1]))).astype(np.uint64) << np.uint64(32)
+    upto = np.maximum.accumulate(text | spans["end"])
+    opens = np.flatnonzero(np.concatenate(([True], (text | spans["start"])[1:] > upto[:-1])))
+    spans = spans[opens]
+    spans["end"] = upto[np.concatenate((opens[1:], [len(upto)])) - 1] & np.uint64(0xFFFFFFFF)
+    return spans
+
+
 class LevelIndex:
     """Sorted arrays of distinct entries, each level at least twice as large as the next."""
 
@@ -108,11 +125,14 @@ class LevelIndex:
             merged = np.concatenate((self.levels.pop(), self.levels.pop()))
             self.levels.append(merged[np.argsort(merged["print"], kind="stable")])
 
+    def __len__(self) -> int:
+        return sum(map(len, self.levels)) + sum(map(len, self.copies))
+
     def entries(self) -> np.ndarray:
         return np.concatenate(self.levels) if self.levels else np.empty(0, ENTRY)
 
     def spans(self) -> np.ndarray:
-        return np.concatenate(self.copies) if self.copies else np.empty(0, SPAN)
+        return united(np.concatenate(self.copies)) if self.copies else np.empty(0, SPAN)
 
 
 def _sharing_anchor(rows: np.ndarray) -> np.ndarray:
@@ -130,11 +150,8 @@ def _packed(ranges: list[int], entries: list[np.ndarray], copies: list[np.ndarra
     return pa.RecordBatch.from_arrays(columns, ["range", "entries", "copies"])
 
 
-def _local_index(batches: Iterator[np.ndarray], ranges: int, key: str) -> Iterator[pa.RecordBatch]:
-    """Index a task's own entries, and deal out what is left of them by range."""
-    index = LevelIndex()
-    for entries in batches:
-        index.add(entries)
+def _dealt(index: LevelIndex, ranges: int, key: str) -> Iterator[pa.RecordBatch]:
+    """What an index holds, by range."""
     rows = index.entries()
     high = rows["anchor"].astype(np.uint64) if key == "anchor" else rows["print"] >> np.uint64(32)
     owner = high * np.uint64(ranges) >> np.uint64(32)
@@ -147,6 +164,21 @@ def _local_index(batches: Iterator[np.ndarray], ranges: int, key: str) -> Iterat
         yield _packed(some, [parts[r] for r in some], [spans[r] for r in some])
 
 
+def _local_index(batches: Iterator[np.ndarray], ranges: int, key: str) -> Iterator[pa.RecordBatch]:
+    """Index a task's own entries, and deal out what is left of them by range.
+
+    A full index is dealt out and a new one begun: copies between the two are
+    found when the ranges are merged.
+    """
+    index = LevelIndex()
+    for entries in batches:
+        index.add(entries)
+        if len(index) >= MOST_HELD:
+            yield from _dealt(index, ranges, key)
+            index = LevelIndex()
+    yield from _dealt(index, ranges, key)
+
+
 def _merge_ranges(packed: DataFrame, ranges: int) -> DataFrame:
     """Merge the tasks' arrays of each range, and find the copies among them.
 
@@ -154,16 +186,17 @@ def _merge_ranges(packed: DataFrame, ranges: int) -> DataFrame:
     """
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        indexes: dict[int, LevelIndex] = {}
+        index, part = LevelIndex(), []
         for batch in batches:
-            for part, entries, copies in zip(*map(pa.Array.to_pylist, batch.columns)):
-                index = indexes.setdefault(part, LevelIndex())
-                index.copies.append(np.frombuffer(copies, SPAN))
-                index.add(np.frombuffer(entries, ENTRY))
-        for part, index in indexes.items():
-            yield _packed([part], [covered_spans(_sharing_anchor(index.entries()))], [index.spans()])
+            for at, end in slices(batch.column("entries")):
+                part, entries, copies = (column.to_pylist() for column in batch.slice(at, end - at).columns)
+                index.copies.append(np.frombuffer(b"".join(copies), SPAN))
+                index.add(np.frombuffer(b"".join(entries), ENTRY))
+        if part:
+            yield _packed(part[:1], [covered_spans(_sharing_anchor(index.entries()))], [index.spans()])
 
-    return packed.repartition(ranges, "range").mapInArrow(merge, PACKED)
+    # Each range gets a task of its own, so a worker never holds two.
+    return packed.repartitionById(ranges, "range").mapInArrow(merge, PACKED)
 
 
 def _by_document(packed: DataFrame, column: str) -> DataFrame:
@@ -222,8 +255,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def index_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def arrays() -> Iterator[np.ndarray]:
             for batch in batches:
-                for i in range(0, batch.num_rows, 500):
-                    rows = zip(*(batch.slice(i, 500).column(c) for c in ("doc", "raw", "entries")))
+                for at, end in slices(batch.column("raw"), WINDOW_BYTES):
+                    rows = zip(*(batch.slice(at, end - at).column(c) for c in ("doc", "raw", "entries")))
                     yield np.concatenate([window_entries(raw.as_py(), doc.as_py(), _spans(e)) for doc, raw, e in rows])
 
         yield from _local_index(arrays(), ranges, "print")
