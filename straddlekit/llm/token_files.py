@@ -20,6 +20,21 @@ from pyspark.sql import functions as F
 from straddlekit.llm.encoder import encoder
 
 STEP = 512
+BLOCK = 1 << 16
+
+
+def _by_bit(bits: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Where zeros and ones go when all zeros come first, and where they stand.
+
+    Positions are found block by block, which stays in the processor's cache.
+    """
+    at = [0, len(bits) - np.count_nonzero(bits)]
+    for start in range(0, len(bits), BLOCK):
+        block = bits[start : start + BLOCK]
+        for bit, chosen in enumerate((~block, block)):
+            found = np.flatnonzero(chosen) + start
+            yield slice(at[bit], at[bit] + len(found)), found
+            at[bit] += len(found)
 
 
 class WaveletMatrix(NamedTuple):
@@ -37,7 +52,9 @@ class WaveletMatrix(NamedTuple):
             planes.append(np.packbits(bits, bitorder="little").tobytes())
             sums = np.bitwise_count(np.frombuffer(planes[-1].ljust(-(-len(bits) // STEP) * STEP // 8, b"\0"), np.uint64)).reshape(-1, STEP // 64).sum(axis=1)
             ones.append(np.concatenate(([0], np.cumsum(sums))).astype(np.uint32).tobytes())
-            ids = np.concatenate((ids[~bits], ids[bits]))
+            unordered, ids = ids, np.empty_like(ids)
+            for to, found in _by_bit(bits):
+                ids[to] = unordered[found]
         return cls(len(ids), planes, ones)
 
     def _ones_before(self, level: int, at: int) -> int:
@@ -94,14 +111,14 @@ class WaveletMatrix(NamedTuple):
 
     def ids(self) -> np.ndarray:
         """All ids in order."""
-        found = np.zeros(self.length, np.uint16 if len(self.planes) <= 16 else np.uint32)
+        values = np.zeros(self.length, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for digit, plane in enumerate(reversed(self.planes)):
             bits = np.unpackbits(np.frombuffer(plane, np.uint8), count=self.length, bitorder="little").view(bool)
-            before = np.empty_like(found)
-            zeros = self.length - np.count_nonzero(bits)
-            before[~bits], before[bits] = found[:zeros], found[zeros:] | found.dtype.type(1 << digit)
-            found = before
-        return found.astype(np.uint32)
+            values[self.length - np.count_nonzero(bits) :] |= values.dtype.type(1 << digit)
+            ordered, values = values, np.empty_like(values)
+            for to, found in _by_bit(bits):
+                values[found] = ordered[to]
+        return values.astype(np.uint32)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, shard_bytes: int = 16 << 20) -> None:
