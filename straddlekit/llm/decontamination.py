@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import islice
 from typing import NamedTuple
+from zlib import compress, decompress
 
 import numpy as np
 import pyarrow as pa
@@ -125,12 +126,13 @@ def _corpus_sketch(docs: DataFrame) -> np.ndarray:
             for part, total in zip(*map(pa.Array.to_pylist, batch.columns)):
                 totals[part] = totals.get(part, 0) + np.frombuffer(total, np.float32).astype(np.float64)
         if totals:
-            yield pa.RecordBatch.from_arrays([pa.array(totals, pa.int32()), pa.array([t.tobytes() for t in totals.values()])], ["part", "total"])
+            packed = [compress(t.tobytes(), 1) for t in totals.values()]
+            yield pa.RecordBatch.from_arrays([pa.array(totals, pa.int32()), pa.array(packed)], ["part", "total"])
 
     kind = "part int, total binary"
     total = np.zeros((ROWS + 1, BUCKETS))
     for row in docs.select("text").mapInArrow(sketch, kind).repartition("part").mapInArrow(add_up, kind).collect():
-        total[row["part"]] = np.frombuffer(row["total"])
+        total[row["part"]] = np.frombuffer(decompress(row["total"]))
     return total
 
 
@@ -139,15 +141,19 @@ def latent_space(docs: DataFrame, benchmark_texts: list[str | None], rank: int)
 
     The benchmark weighs as much as the corpus, so that the space tells its items apart.
     """
-    sketches = [_corpus_sketch(docs), _sketch(iter([pa.array(benchmark_texts, pa.string())])).astype(np.float64)]
-    counts = sum(s[-1] for s in sketches)
+    corpus, items = _corpus_sketch(docs), _sketch(iter([pa.array(benchmark_texts, pa.string())]))
+    counts = corpus[-1] + items[-1]
     rarity = np.log1p(counts.sum() / PASSAGE / np.maximum(counts, 1))
-    rows = [s[:-1] * rarity for s in sketches]
-    rows = np.concatenate([r / max(np.linalg.norm(r), 1e-9) for r in rows])
+    rows = np.concatenate((corpus[:-1], items[:-1]))
+    del corpus, items
+    rows *= rarity
+    for part in np.split(rows, 2):
+        part /= max(np.linalg.norm(part), 1e-9)
     values, vectors = np.linalg.eigh(rows @ rows.T)
     leading = np.flatnonzero(values > 1e-12)[-rank:]
     right = rows.T @ (vectors[:, leading] / np.sqrt(values[leading]))
-    return Space((rarity[:, None] * right).astype(np.float32), rarity)
+    right *= rarity[:, None]
+    return Space(right.astype(np.float32), rarity)
 
 
 def _by_text(texts: pa.Array) -> list[np.ndarray]:

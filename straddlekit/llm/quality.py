@@ -3,12 +3,13 @@
 Words, word pairs and character n-grams are hashed to rows of an embedding
 table; a document is the mean of its rows, followed by a softmax.  Training is
 stochastic gradient descent in numpy over a bounded sample of labelled
-documents; scoring runs wherever the documents are.
+documents, whose features wait on disk; scoring runs wherever the documents are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from tempfile import TemporaryFile
 from typing import NamedTuple
 from zlib import crc32
 
@@ -61,16 +62,36 @@ def features(raw: bytes) -> np.ndarray:
     return (np.concatenate(found) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
 
 
+def _shares(texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each text's distinct features and their shares, mapped from a temporary file.
+
+    They take many times the memory of the texts.
+    """
+    sizes, counts = [], np.zeros(1 << BUCKET_BITS, np.int64)
+    with TemporaryFile() as file:
+        file.write(bytes(4))  # An empty file can't be mapped.
+        for text in texts:
+            rows = np.zeros(0, np.int32)
+            for block in _blocks((text or "").encode()):
+                found, times = np.unique(features(block), return_counts=True)
+                counts[found] += times
+                rows = np.union1d(rows, found) if len(rows) else found
+            file.write(rows)
+            file.write((counts[rows] / max(1, counts[rows].sum())).astype(np.float32))
+            counts[rows] = 0
+            sizes.append(len(rows))
+        file.flush()
+        mapped = np.asarray(np.memmap(file, np.int32, "r"))
+    ends = 1 + 2 * np.cumsum(sizes)
+    return [(mapped[end - 2 * n : end - n], mapped[end - n : end].view(np.float32)) for n, end in zip(sizes, ends.tolist())]
+
+
 def train(texts: list[str], labels: list[int], size: int = 16, epochs: int = 5, rate: float = 0.5) -> Model:
     """Fit a model by stochastic gradient descent, one document a step."""
     rng = np.random.default_rng(0)
     embeddings = rng.uniform(-1 / size, 1 / size, (1 << BUCKET_BITS, size)).astype(np.float32)
     weights, bias = rng.normal(0, 0.1, (size, 2)).astype(np.float32), np.zeros(2, np.float32)
-    docs = []
-    for text in texts:
-        ids = [features(block) for block in _blocks((text or "").encode())]
-        rows, counts = np.unique(np.concatenate(ids) if ids else np.zeros(0, np.int32), return_counts=True)
-        docs.append((rows, (counts / max(1, counts.sum())).astype(np.float32)))
+    docs = _shares(texts)
     steps = epochs * len(docs)
     for step in range(steps):
         if step % len(docs) == 0:

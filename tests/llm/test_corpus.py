@@ -4,6 +4,7 @@ All texts, keys and passwords here are made up for the tests.
 """
 
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -24,6 +25,16 @@ def prose(words, seed):
     return " ".join(rng.choice(WORDS, words)) + "."
 
 
+def peak_memory(run):
+    """Bytes that Python and numpy hold at most while ``run`` works."""
+    tracemalloc.start()
+    try:
+        run()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.fixture(scope="module")
 def rows():
     passage = prose(60, 1)
@@ -161,6 +172,12 @@ def test_leaks_are_found_exact_and_reworded(spark):
     assert all(r["leaks"] == [] for r in decontamination.find_leaks(docs, benchmark.limit(0)).collect())
 
 
+def test_the_latent_space_takes_little_memory(spark):
+    docs = spark.createDataFrame([(prose(300, 60 + i),) for i in range(8)], "text string")
+    sketches = 2 * decontamination.ROWS * decontamination.BUCKETS * 8
+    assert peak_memory(lambda: decontamination.latent_space(docs, [prose(30, 70)], 128)) < 3 * sketches
+
+
 def test_short_items_of_a_large_benchmark_are_found(spark):
     items = [prose(15 + i % 6, 5000 + i) for i in range(4000)]
     reworded = [" ".join("other" if k % 5 == 2 else w for k, w in enumerate(item.split())) for item in items[:200]]
@@ -231,6 +248,20 @@ def test_classifier_tells_held_out_texts_apart(spark, docs):
     assert all(0 <= r["score"] <= 1 for r in quality.score(docs, model).collect())
 
 
+def test_features_of_training_texts_wait_on_disk():
+    texts = [prose(1000, i) for i in range(200)]
+    few, many = (peak_memory(lambda: quality.train(texts[:n], [0, 1] * (n // 2), size=1, epochs=1)) for n in (20, 200))
+    assert many < few + (1 << 20)
+
+
+def test_long_training_texts_count_all_their_blocks():
+    text = " ".join(prose(20_000, i) for i in range(6))
+    blocks = [quality.features(block) for block in quality._blocks(text.encode())]
+    rows, counts = np.unique(np.concatenate(blocks), return_counts=True)
+    (found, share), (none, _) = quality._shares([text, None])
+    assert len(blocks) > 1 and (found == rows).all() and np.allclose(share, counts / counts.sum()) and len(none) == 0
+
+
 def test_empty_tables_give_empty_results(empty):
     path = chunks.tokenizer_path()
     results = [
