@@ -1,7 +1,7 @@
 """BPE encoding that reuses what documents share, and decoding.
 
 A rolling hash cuts texts into chunks where their content says so, so copied
-passages give the same chunks wherever they stand.  A worker encodes each chunk
+passages give the same chunks wherever they stand.  A task encodes each chunk
 once.  Words cut in two by a chunk's end are then encoded again from both sides'
 text, until the ids agree with those of the whole text.
 """
@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from hashlib import sha256
 from typing import NamedTuple
 
@@ -18,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from straddlekit.llm.encoder import WordEncoder, encoder, slices
+from straddlekit.llm.encoder import WordEncoder, slices
 
 WINDOW = 16
 CUT_BITS = 9
@@ -97,9 +96,9 @@ class ChunkEncoder:
             yield np.frombuffer(b"".join([repaired[p] if isinstance(p, int) else p for p in parts]), np.uint32)
 
 
-@lru_cache(maxsize=2)
-def _worker(path: str) -> tuple[ChunkEncoder, list[str], list[str]]:
-    words = encoder(path)
+def _prepared(path: str) -> tuple[ChunkEncoder, list[str], list[str]]:
+    """A new encoder, its tokens, and their ids as text."""
+    words = WordEncoder(path)
     size = words.tokenizer.get_vocab_size(with_added_tokens=True)
     return ChunkEncoder(words), [words.tokenizer.id_to_token(i) or "" for i in range(size)], list(map(str, range(size)))
 
@@ -109,12 +108,14 @@ def _map_texts(docs: DataFrame, path: str, columns: str, describe: Callable) ->
     names = ["doc_id", *(c.split()[0] for c in columns.split(", "))]
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks, tokens, numerals = _worker(path)
+        chunks, tokens, numerals = _prepared(path)
         for batch in batches:
             for at, end in slices(batch.column("text")):
                 part = batch.slice(at, end - at)
                 found = list(chunks.encode(part.column("text").to_pylist()))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *describe(found, tokens, numerals)], names)
+        # The encoder ends with the task: Spark keeps the worker, idle, while later stages need the memory.
+        pa.default_memory_pool().release_unused()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(compute, f"doc_id {kind}, {columns}")
@@ -151,7 +152,7 @@ def decode_ids(encoded: DataFrame, path: str) -> DataFrame:
     """``doc_id, text`` from ``doc_id, ids``, special tokens included; null ids give null."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _worker(path)[1]
+        tokens = _prepared(path)[1]
         for batch in batches:
             texts = [None if ids is None else " ".join([tokens[i] for i in ids]) for ids in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])

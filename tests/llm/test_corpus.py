@@ -5,11 +5,15 @@ All texts, keys and passwords here are made up for the tests.
 
 import re
 import tracemalloc
+import weakref
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql.types import IntegerType
 from tokenizers import Tokenizer
 
 from straddlekit.llm import chunks, decontamination, lines, quality, secrets, sharding, simhash, suffix_index, token_files, vectors
@@ -205,6 +209,28 @@ def test_encoding_equals_the_library_and_files_read_back(spark, docs, rows, tmp_
         at += row["n_tokens"]
 
 
+def test_encoding_leaves_nothing_in_an_idle_worker(monkeypatch):
+    made = []
+
+    class Encoder(chunks.ChunkEncoder):
+        def __init__(self, words):
+            super().__init__(words)
+            made.append(weakref.ref(self))
+
+    class Docs:
+        schema = {"doc_id": SimpleNamespace(dataType=IntegerType())}
+
+        def select(self, *columns):
+            return self
+
+        def mapInArrow(self, compute, schema):
+            return [batch.num_rows for batch in compute(iter([pa.record_batch({"doc_id": [1], "text": [prose(30, 1)]})]))]
+
+    monkeypatch.setattr(chunks, "ChunkEncoder", Encoder)
+    assert chunks.encode_texts(Docs(), chunks.tokenizer_path()) == [1]
+    assert [encoder() for encoder in made] == [None]
+
+
 def test_wavelet_matrix_reads_counts_and_finds():
     ids = np.random.default_rng(1).integers(0, 300, 5000).astype(np.uint16)
     matrix = token_files.WaveletMatrix.build(ids)
